@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import ts_lit
+
 from tallyhouse.operators.keys import max_id, number_rows
 
 
@@ -65,7 +67,7 @@ def snapshot_merge(
     get ids above the current maximum, in key order.
     """
     cols = key_cols + value_cols
-    changes = changed_rows(snapshot, current, cols).withColumn(stamp_col, F.lit(run_ts).cast("timestamp_ntz"))
+    changes = changed_rows(snapshot, current, cols).withColumn(stamp_col, ts_lit(run_ts))
     if id_col is None:
         return upsert(current, changes, key_cols)
     if current is None:
