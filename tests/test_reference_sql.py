@@ -1,5 +1,7 @@
 """Each query with reference SQL returns exactly what the SQL returns (sf0.01)."""
 
+import os
+
 import pytest
 
 from tallyhouse.plans import delivery_jobs, document_jobs, jobs, merge_jobs
@@ -37,7 +39,9 @@ def test_every_reference_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, sf01, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, folder, name):
+    sf01 = os.path.join(data_root, folder)
     got = JOBS[name](spark, sf01)
     expected = duck_rows(sf01, ORACLES[name])
     got_bag = bag(got.collect())
