@@ -29,10 +29,14 @@ from tallyhouse.session import scratch_root
 from tallyhouse.sources.tables import SourceTables
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A source table read as a stream of Parquet files."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+def stream_table(
+    spark: SparkSession, source_dir: str, name: str, max_files: int | None = None, pattern: str | None = None
+) -> DataFrame:
+    """A source table read as a stream of the Parquet files in ``source_dir``
+    whose names match ``pattern`` (default ``<name>.parquet``)."""
+    pattern = pattern or f"{name}.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)
