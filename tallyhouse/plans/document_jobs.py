@@ -17,7 +17,6 @@ from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators.merge import changed_rows as subtract_rows
 from tallyhouse.plans.model import SECONDS_TS, order_dates
-from tallyhouse.plans.typed import split_named
 from tallyhouse.session import read_table
 
 DOC_COLS = ["object_id", "update_ts", "object_value"]
@@ -267,8 +266,11 @@ def invalid_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def good_restaurant_listing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Service restaurants as (object_id, name), exact repeats once, conflicts removed."""
+def restaurant_listing_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service restaurants as distinct (object_id, name) pairs; an id listed
+    with two different names (NULL counting as a name) is left out."""
     listing = read_table(spark, source_dir, "restaurant_api")
-    good, _ = split_named(listing, "body")
-    return good
+    doc = J.parse(F.col("body"))
+    pairs = listing.select(J.text(doc, "$._id").alias("object_id"), J.text(doc, "$.name").alias("name")).distinct()
+    clashing = pairs.groupBy("object_id").count().where("count > 1").select("object_id")
+    return pairs.join(clashing, pairs["object_id"].eqNullSafe(clashing["object_id"]), "left_anti")

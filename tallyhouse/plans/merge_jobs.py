@@ -17,7 +17,7 @@ from tallyhouse.operators.merge import scd1_merge as type1_merge
 from tallyhouse.operators.merge import snapshot_merge as merge_snapshot
 from tallyhouse.operators.merge import upsert as upsert_rows
 from tallyhouse.operators.scd2 import scd2_merge as type2_merge
-from tallyhouse.plans.document_jobs import good_restaurant_listing, latest_documents
+from tallyhouse.plans.document_jobs import restaurant_listing_pairs, latest_documents
 from tallyhouse.plans.jobs import STAGING_CAPS, new_pipeline
 from tallyhouse.plans.marts import courier_ledger, ledger_checks as ledger_constraint_checks
 from tallyhouse.plans.model import HISTORY_END, HISTORY_START, bonus_lines, order_lines
@@ -71,7 +71,7 @@ def snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurant names from the order system as of 2023, then the service listing of 2024."""
     docs = read_table(spark, source_dir, "restaurant_docs").where(F.col("update_ts") < ts_lit(SPLIT_AT))
     first = latest_documents(docs).select("object_id", J.text(J.parse(F.col("object_value")), "$.name").alias("name"))
-    second = good_restaurant_listing(spark, source_dir)
+    second = restaurant_listing_pairs(spark, source_dir)
     t1 = merge_snapshot(None, first, ["object_id"], ["name"], SPLIT_AT, id_col=None)
     t2 = merge_snapshot(t1, second, ["object_id"], ["name"], dt.datetime(2024, 1, 1), id_col=None)
     return t2.select("object_id", "name", "updated_ts")

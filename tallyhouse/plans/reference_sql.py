@@ -299,6 +299,116 @@ LEFT JOIN b1 ON b1.user_key = k.user_key LEFT JOIN b2 ON b2.user_key = k.user_ke
 
 DISTINCT_ORDER_ROWS_SQL = "SELECT DISTINCT object_id, update_ts, object_value FROM order_docs"
 
+LATEST_RESTAURANTS = """
+latest_restaurants AS (
+  SELECT object_id, update_ts, object_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, object_value DESC) AS rn
+    FROM restaurant_docs) WHERE rn = 1)
+"""
+
+CHANGED_RESTAURANT_NAMES_SQL = (
+    "WITH "
+    + LATEST_RESTAURANTS
+    + """
+SELECT json_extract_string(body, '$._id') AS object_id, json_extract_string(body, '$.name') AS name FROM restaurant_api
+EXCEPT
+SELECT object_id, json_extract_string(object_value, '$.name') FROM latest_restaurants
+"""
+)
+
+RESTAURANT_SNAPSHOTS_SQL = """
+WITH first AS (
+  SELECT object_id, json_extract_string(object_value, '$.name') AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, object_value DESC) AS rn
+    FROM restaurant_docs WHERE update_ts < TIMESTAMP '2023-01-01 00:00:00') WHERE rn = 1),
+pairs AS (SELECT DISTINCT json_extract_string(body, '$._id') AS object_id, json_extract_string(body, '$.name') AS name FROM restaurant_api),
+second AS (SELECT p.* FROM pairs p WHERE (SELECT count(*) FROM pairs q WHERE q.object_id IS NOT DISTINCT FROM p.object_id) = 1)
+SELECT s.object_id, s.name,
+  CASE WHEN EXISTS (SELECT 1 FROM first f WHERE f.object_id IS NOT DISTINCT FROM s.object_id AND f.name IS NOT DISTINCT FROM s.name)
+       THEN TIMESTAMP '2023-01-01 00:00:00' ELSE TIMESTAMP '2024-01-01 00:00:00' END AS updated_ts
+FROM second s
+UNION ALL
+SELECT f.object_id, f.name, TIMESTAMP '2023-01-01 00:00:00' FROM first f
+WHERE NOT EXISTS (SELECT 1 FROM second s WHERE s.object_id IS NOT DISTINCT FROM f.object_id)
+"""
+
+DELIVERY_COURIER_NAMES_SQL = (
+    "WITH "
+    + GOOD_DELIVERIES
+    + ","
+    + GOOD_COURIERS
+    + """
+SELECT d.delivery_id, d.courier_id, c.name AS courier_name
+FROM good_deliveries d LEFT JOIN good_couriers c ON c.object_id = d.courier_id
+"""
+)
+
+ORDER_TOTALS_SQL = (
+    "WITH "
+    + LATEST_ORDERS
+    + """,
+items AS (
+  SELECT object_id, sum(coalesce(TRY_CAST(json_extract_string(item, '$.price') AS DECIMAL(14,2))
+                                 * TRY_CAST(json_extract_string(item, '$.quantity') AS INTEGER), 0)) AS v
+  FROM (SELECT object_id, unnest(json_extract(object_value, '$.order_items[*]')) AS item FROM latest_orders) GROUP BY object_id
+)
+SELECT json_extract_string(o.object_value, '$.restaurant.id') AS restaurant_id,
+  CAST(TRY_CAST(json_extract_string(o.object_value, '$.date') AS TIMESTAMP) AS DATE) AS order_date,
+  json_extract_string(o.object_value, '$.final_status') AS final_status,
+  count(*) AS orders, CAST(coalesce(sum(i.v), 0) AS DECIMAL(24,2)) AS items_total,
+  max(TRY_CAST(json_extract_string(o.object_value, '$.cost') AS DECIMAL(14,2))) AS max_cost
+FROM latest_orders o LEFT JOIN items i ON i.object_id = o.object_id
+GROUP BY 1, 2, 3
+"""
+)
+
+DELIVERY_CALENDAR_SQL = r"""
+WITH t AS (
+  SELECT rec_no, CASE WHEN regexp_full_match(json_extract_string(body, '$.delivery_ts'),
+                          '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                      THEN TRY_CAST(json_extract_string(body, '$.delivery_ts') AS TIMESTAMP) END AS delivery_ts
+  FROM delivery_api)
+SELECT rec_no, delivery_ts, year(delivery_ts) AS year, month(delivery_ts) AS month, day(delivery_ts) AS day,
+  strftime(delivery_ts, '%H:%M:%S') AS time, CAST(delivery_ts AS DATE) AS date
+FROM t
+"""
+
+COURIER_IDS_SQL = """
+WITH known AS (
+  SELECT k AS courier_key, row_number() OVER (ORDER BY k) AS id FROM (
+    SELECT DISTINCT json_extract_string(body, '$._id') AS k FROM courier_api) WHERE k IS NOT NULL),
+fresh AS (
+  SELECT k AS courier_key, (SELECT coalesce(max(id), 0) FROM known) + row_number() OVER (ORDER BY k) AS id FROM (
+    SELECT DISTINCT json_extract_string(body, '$.courier_id') AS k FROM delivery_api) WHERE k IS NOT NULL
+    AND k NOT IN (SELECT courier_key FROM known))
+SELECT courier_key, id, false AS is_new FROM known
+UNION ALL SELECT courier_key, id, true FROM fresh
+"""
+
+COURIER_DIMENSION_SQL = (
+    "WITH "
+    + GOOD_COURIERS
+    + """
+SELECT row_number() OVER (ORDER BY object_id) AS id, object_id AS courier_key, name FROM good_couriers
+"""
+)
+
+DELIVERY_FACT_SQL = (
+    "WITH "
+    + GOOD_DELIVERIES
+    + ","
+    + GOOD_COURIERS
+    + ","
+    + DIM_ORDER_TIMES
+    + """
+SELECT row_number() OVER (ORDER BY d.delivery_id) AS id, d.delivery_id AS delivery_key, c.object_id AS courier_key,
+  o.order_key, d.rate, d.sum, d.tip_sum
+FROM good_deliveries d
+LEFT JOIN good_couriers c ON c.object_id = d.courier_id
+LEFT JOIN order_times o ON o.order_key = d.order_id
+"""
+)
+
 ORACLES: dict[str, str] = {
     "courier_ledger": COURIER_LEDGER_SQL,
     "tiered_payout": GOOD_DELIVERY_PAY_SQL,
@@ -322,4 +432,12 @@ ORACLES: dict[str, str] = {
     "upsert": USERS_UPSERT_SQL,
     "scd1_merge": USERS_TYPE1_SQL,
     "distinct_values": DISTINCT_ORDER_ROWS_SQL,
+    "changed_rows": CHANGED_RESTAURANT_NAMES_SQL,
+    "snapshot_merge": RESTAURANT_SNAPSHOTS_SQL,
+    "lookup_dimension": DELIVERY_COURIER_NAMES_SQL,
+    "grouped_totals": ORDER_TOTALS_SQL,
+    "calendar_parts": DELIVERY_CALENDAR_SQL,
+    "assign_surrogate_keys": COURIER_IDS_SQL,
+    "dim_couriers": COURIER_DIMENSION_SQL,
+    "fact_delivery": DELIVERY_FACT_SQL,
 }

@@ -10,6 +10,7 @@ new rows, snapshots find no changes, and ids are kept.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -146,9 +147,27 @@ class WarehousePipeline:
         if df is None:
             raise RuntimeError(f"{name}: no input rows above the start of history; nothing to build")
 
-    def build(self, targets: list[str] | tuple[str, ...] = LOAD_ORDER) -> None:
-        for name in needed_loads(targets):
-            self.run_load(name)
+    def build(self, targets: list[str] | tuple[str, ...] = LOAD_ORDER, workers: int = 4) -> None:
+        """Run the loads the targets need.  Loads whose inputs are ready run
+        concurrently (Spark schedules jobs from several threads); a load starts
+        only after every load it reads has committed."""
+        todo = needed_loads(targets)
+        if workers <= 1:
+            for name in todo:
+                self.run_load(name)
+            return
+        pending, done, running = list(todo), set(), {}
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            while pending or running:
+                ready = [n for n in pending if all(d in done or d not in todo for d in DEPENDS_ON.get(n, ()))]
+                for name in ready:
+                    pending.remove(name)
+                    running[pool.submit(self.run_load, name)] = name
+                finished, _ = wait(list(running), return_when=FIRST_COMPLETED)
+                for f in finished:
+                    name = running.pop(f)
+                    f.result()
+                    done.add(name)
 
     def row_counts(self, names: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         schema = StructType([StructField("table_name", StringType(), False), StructField("row_count", LongType(), False)])

@@ -3,7 +3,9 @@
 Parquet directories cannot be updated in place and a job must not overwrite
 the path it is reading, so every load writes its result to a new version
 folder ``<root>/<table>/v<version>`` and then appends one row to the commit
-log ``<root>/_commits``: table name, version, and the load's cursor.  Readers
+log ``<root>/_commits/table_name=<table>``: version, path and the load's
+cursor.  Each table has its own log folder, so loads of different tables can
+commit concurrently.  Readers
 follow the log to the newest committed version.  A crash after the data write
 but before the commit leaves an orphan folder that the next run overwrites, so
 a rerun gives the same tables (the cursor is saved only after its data).
@@ -53,7 +55,7 @@ class Warehouse:
 
     def _read_log(self) -> dict[str, Commit]:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
+            log = self.spark.read.parquet(self._log).select(*COMMIT_SCHEMA.fieldNames())
         except AnalysisException:
             return {}
         latest = log.groupBy("table_name").agg(F.max_by(F.struct(*log.columns), F.struct("version", "committed_at")).alias("c")).select("c.*")
@@ -117,9 +119,7 @@ class Warehouse:
         if last_ts is None and prev is not None:
             last_ts = prev.last_ts
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(name, version, path, last_id, last_ts, now)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self._log)
-        self._latest[name] = Commit(name, version, path, last_id, last_ts)
+        self._append_commit(Commit(name, version, path, last_id, last_ts), now)
         return self.spark.read.parquet(path)
 
     def touch_cursor(self, name: str, last_id: int | None = None, last_ts: dt.datetime | None = None) -> None:
@@ -129,9 +129,12 @@ class Warehouse:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         new = Commit(name, prev.version, prev.path, prev.last_id if last_id is None else last_id, prev.last_ts if last_ts is None else last_ts)
-        row = self.spark.createDataFrame([(name, new.version, new.path, new.last_id, new.last_ts, now)], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self._log)
-        self._latest[name] = new
+        self._append_commit(new, now)
+
+    def _append_commit(self, c: Commit, now: dt.datetime) -> None:
+        row = self.spark.createDataFrame([(c.table_name, c.version, c.path, c.last_id, c.last_ts, now)], COMMIT_SCHEMA)
+        row.drop("table_name").coalesce(1).write.mode("append").parquet(f"{self._log}/table_name={c.table_name}")
+        self._latest[c.table_name] = c
 
     def row_count(self, name: str) -> int:
         df = self.table(name)

@@ -139,3 +139,24 @@ def test_refresh_rerun_and_resume(spark, sf001):
         partial.run_load(name)
     WarehousePipeline(Warehouse(spark, stopped.root), src, run_ts).build()
     assert _snapshot(Warehouse(spark, stopped.root)) == first
+
+
+def test_paged_source_reads_each_record_once(spark):
+    # a made-up service of 120 records whose page at offset 50 fails once per stripe
+    records = [{"_id": f"id{i:03d}", "name": f"n{i}"} for i in range(120)]
+    failures = {}
+
+    def fetch(offset, limit, params):
+        assert params["sort_field"] == "id" and params["sort_direction"] == "asc"
+        if offset == 50 and not failures.get(offset):
+            failures[offset] = True
+            raise IOError("made-up transient failure")
+        return records[offset : offset + limit]
+
+    from tallyhouse.sources.listing import paged_source
+
+    spark.dataSource.register(paged_source(fetch))
+    df = spark.read.format("paged_service").option("limit", 50).option("partitions", 2).option("retries", 3).load()
+    rows = sorted((r["position"], r["page_no"]) for r in df.collect())
+    assert [p for p, _ in rows] == list(range(1, 121))
+    assert {pg for _, pg in rows} == {0, 1, 2}
