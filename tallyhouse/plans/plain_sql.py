@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Plain SQL (DuckDB dialect) stating what some queries return.
 
 Each statement reads the source tables registered as views under their own
 names and computes the same result as the Spark job of the same name, written

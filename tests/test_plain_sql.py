@@ -1,11 +1,11 @@
-"""Each query with reference SQL returns exactly what the SQL returns (sf0.01)."""
+"""Each query with plain SQL returns exactly what the SQL returns (sf0.01)."""
 
 import os
 
 import pytest
 
 from tallyhouse.plans import delivery_jobs, document_jobs, jobs, merge_jobs
-from tallyhouse.plans.reference_sql import ORACLES
+from tallyhouse.plans.plain_sql import ORACLES
 from tests.helpers import bag, duck_rows
 
 JOBS = {
@@ -42,13 +42,13 @@ JOBS = {
 }
 
 
-def test_every_reference_has_a_job():
+def test_every_statement_has_a_job():
     assert set(ORACLES) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_plain_sql(spark, data_root, folder, name):
     sf01 = os.path.join(data_root, folder)
     got = JOBS[name](spark, sf01)
     expected = duck_rows(sf01, ORACLES[name])
