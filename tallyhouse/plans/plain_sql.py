@@ -409,6 +409,15 @@ LEFT JOIN order_times o ON o.order_key = d.order_id
 """
 )
 
+LOAD_CURSORS_SQL = """
+SELECT 'stg_bonus_ranks' AS workflow_key, max(id) AS last_id, CAST(NULL AS TIMESTAMP) AS last_ts FROM bonus_ranks
+UNION ALL SELECT 'stg_bonus_users', max(id), NULL FROM bonus_users
+UNION ALL SELECT 'stg_bonus_events', max(id), NULL FROM bonus_outbox
+UNION ALL SELECT 'stg_order_restaurants', NULL, max(update_ts) FROM restaurant_docs
+UNION ALL SELECT 'stg_order_users', NULL, max(update_ts) FROM user_docs
+UNION ALL SELECT 'stg_order_orders', NULL, max(update_ts) FROM order_docs
+"""
+
 ORACLES: dict[str, str] = {
     "courier_ledger": COURIER_LEDGER_SQL,
     "tiered_payout": GOOD_DELIVERY_PAY_SQL,
@@ -440,4 +449,5 @@ ORACLES: dict[str, str] = {
     "assign_surrogate_keys": COURIER_IDS_SQL,
     "dim_couriers": COURIER_DIMENSION_SQL,
     "fact_delivery": DELIVERY_FACT_SQL,
+    "advance_watermark": LOAD_CURSORS_SQL,
 }
