@@ -191,7 +191,10 @@ def one_of_each(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame
 
     Of rows that share this id one stays.  Rows without an id count as one id after all others.
     """
-    found = near_duplicates(docs, words, distance)
-    kept = settle(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
-    alive = docs.alias("a").join(kept.select("doc_id").alias("b"), F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")), "left_semi")
-    return alive if kept.where("n > 1").isEmpty() else alive.dropDuplicates(["doc_id"])
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    found = near_duplicates(docs, words, distance).groupBy("doc_id").agg(F.max(stays).alias("stays"), F.count(F.lit(1)).alias("n"))
+    # Fewer go than stay, so that those that go are the side to look up.
+    noted = settle(found.where(~F.col("stays") | (F.col("n") > 1)))
+    gone = noted.where(~F.col("stays")).select("doc_id").alias("b")
+    alive = docs.alias("a").join(gone, F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")), "left_anti")
+    return alive if noted.where("stays").isEmpty() else alive.dropDuplicates(["doc_id"])
