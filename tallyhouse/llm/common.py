@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import scratch_root
 
 
+#: Rows that a task turns into Python objects at a time.
+ROWS = 1000
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
@@ -58,14 +62,16 @@ def map_batches(
 ) -> DataFrame:
     """Run ``start()`` once in each task and its result on each Arrow batch of ``columns``.
 
-    The function gets a record batch and returns the output columns by name.
+    The function gets at most ``ROWS`` rows at a time and returns the output
+    columns by name, so that a task holds few texts as Python objects.
     """
     out = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            made = work(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], type=f.type) for f in out], schema=out)
+            for at in range(0, batch.num_rows, ROWS):
+                made = work(batch.slice(at, ROWS))
+                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], type=f.type) for f in out], schema=out)
 
     return df.select(*columns).mapInArrow(run, schema)
