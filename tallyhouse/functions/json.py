@@ -44,11 +44,6 @@ def is_object(doc: Column) -> Column:
     return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
 
 
-def is_present(doc: Column, path: str) -> Column:
-    """True when the path exists and is not JSON null."""
-    return text(doc, path).isNotNull()
-
-
 def array(doc: Column, path: str) -> Column:
     """A JSON array as ``array<variant>``; anything else gives NULL."""
     return F.try_variant_get(doc, path, "array<variant>")

@@ -30,11 +30,3 @@ def first_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) ->
 def distinct_values(df: DataFrame) -> DataFrame:
     """Each distinct row once (byte-exact comparison of text)."""
     return df.distinct()
-
-
-def null_safe_equal(cols: list[str], left: str, right: str) -> Column:
-    """All columns equal between two aliases, NULL equal to NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond

@@ -21,7 +21,7 @@ from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.incremental import incremental_window
 from tallyhouse.operators.joins import lookup, point_in_time_join
 from tallyhouse.operators.keys import max_id, number_rows
-from tallyhouse.operators.merge import scd1_merge
+from tallyhouse.operators.merge import scd1_merge, upsert
 from tallyhouse.operators.scd2 import scd2_merge
 from tallyhouse.plans.store import Warehouse
 
@@ -31,8 +31,9 @@ SECONDS_TS = C.TS_SECONDS_TEXT
 
 
 def _window(wh: Warehouse, name: str, docs: DataFrame, start: dt.datetime = HISTORY_START):
-    lo = wh.cursor_ts(name, start)
-    return incremental_window(docs, lo, "update_ts")
+    """The documents above a load's cursor, and their last time; on a first load without any, no rows."""
+    rows, hi = incremental_window(docs, wh.cursor_ts(name, start), "update_ts")
+    return (docs.limit(0) if hi is None else rows), hi
 
 
 # -- users (type 1) ------------------------------------------------------------
@@ -49,7 +50,7 @@ def user_rows(docs: DataFrame) -> DataFrame:
 
 def load_dim_users(wh: Warehouse, user_docs: DataFrame) -> DataFrame | None:
     rows, hi = _window(wh, "dim_users", user_docs)
-    if hi is None:
+    if hi is None and wh.has("dim_users"):
         return wh.table("dim_users")
     latest = latest_per_key(user_rows(rows), ["user_id"], ["update_ts", "object_value"])
     batch = latest.select("user_id", "user_name", "user_login")
@@ -60,7 +61,7 @@ def load_dim_users(wh: Warehouse, user_docs: DataFrame) -> DataFrame | None:
 # -- restaurants (type 2 on name) ----------------------------------------------
 def load_dim_restaurants(wh: Warehouse, restaurant_docs: DataFrame) -> DataFrame | None:
     rows, hi = _window(wh, "dim_restaurants", restaurant_docs)
-    if hi is None:
+    if hi is None and wh.has("dim_restaurants"):
         return wh.table("dim_restaurants")
     doc = J.parse(F.col("object_value"))
     changes = rows.select(
@@ -94,7 +95,7 @@ def time_rows(ts_df: DataFrame) -> DataFrame:
 
 def load_dim_timestamps(wh: Warehouse, order_docs: DataFrame) -> DataFrame | None:
     rows, hi = _window(wh, "dim_timestamps", order_docs)
-    if hi is None:
+    if hi is None and wh.has("dim_timestamps"):
         return wh.table("dim_timestamps")
     stored = wh.table("dim_timestamps")
     candidates = order_dates(rows)
@@ -106,15 +107,11 @@ def load_dim_timestamps(wh: Warehouse, order_docs: DataFrame) -> DataFrame | Non
 
 
 # -- couriers (type 1) ---------------------------------------------------------
-def load_dim_couriers(wh: Warehouse, ods_couriers: DataFrame) -> DataFrame | None:
-    lo = wh.cursor_ts("dim_couriers", None)
-    rows, hi = incremental_window(ods_couriers, lo, "updated_ts")
-    if hi is None:
-        return wh.table("dim_couriers") or wh.write(
-            "dim_couriers", ods_couriers.select(F.lit(None).cast("long").alias("id"), F.col("object_id").alias("courier_key"), "name").limit(0)
-        )
-    batch = rows.select(F.col("object_id").alias("courier_key"), "name")
+def load_dim_couriers(wh: Warehouse, ods_couriers: DataFrame) -> DataFrame:
+    """Compare all couriers: load times can repeat or step back, so that they can't tell what changed."""
+    batch = ods_couriers.select(F.col("object_id").alias("courier_key"), "name")
     merged = scd1_merge(wh.table("dim_couriers"), batch, ["courier_key"])
+    hi = ods_couriers.agg(F.max("updated_ts")).first()[0]
     return wh.write("dim_couriers", merged.select("id", "courier_key", "name"), last_ts=hi)
 
 
@@ -137,7 +134,7 @@ def menu_items(docs: DataFrame) -> DataFrame:
 
 def load_dim_products(wh: Warehouse, restaurant_docs: DataFrame, dim_restaurants: DataFrame) -> DataFrame | None:
     rows, hi = _window(wh, "dim_products", restaurant_docs)
-    if hi is None:
+    if hi is None and wh.has("dim_products"):
         return wh.table("dim_products")
     items = menu_items(rows)
     keyed = point_in_time_join(
@@ -175,12 +172,19 @@ def order_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame, dim_restaurants: DataFrame) -> DataFrame | None:
+def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
+    """Merge new document versions, then look up every order's user and restaurant version.
+
+    Users and restaurant versions can arrive after the orders that name them,
+    so that a key is never final.  ``dim_orders_refs`` keeps what an order's
+    newest document refers to, which spares reading old documents again.
+    """
     rows, hi = _window(wh, "dim_orders", order_docs)
-    if hi is None:
-        return wh.table("dim_orders")
-    latest = latest_per_key(order_rows(rows), ["order_key"], ["update_ts", "object_value"])
-    with_user = lookup(latest, dim_users, [("user_ref", "user_id")], {"user_key": "user_id"})
+    refs = wh.table("dim_orders_refs")
+    if hi is not None or refs is None:
+        latest = latest_per_key(order_rows(rows), ["order_key"], ["update_ts", "object_value"])
+        refs = wh.write("dim_orders_refs", upsert(refs, latest, ["order_key"], newer_by=["update_ts", "object_value"]))
+    with_user = lookup(refs, dim_users, [("user_ref", "user_id")], {"user_key": "user_id"})
     with_rest = point_in_time_join(
         with_user,
         dim_restaurants,
@@ -283,17 +287,9 @@ def resolve_deliveries(deliveries: DataFrame, dim_couriers: DataFrame, dim_order
 
 
 def load_fact_delivery(wh: Warehouse, ods_deliveries: DataFrame, dim_couriers: DataFrame, dim_orders: DataFrame) -> DataFrame:
-    """Upsert changed deliveries and retry every stored delivery left unresolved."""
-    stored = wh.table("fact_delivery")
-    lo = wh.cursor_ts("fact_delivery", None)
-    changed, hi = incremental_window(ods_deliveries, lo, "updated_ts")
-    todo = changed
-    if stored is not None:
-        unresolved = stored.where(F.col("courier_key").isNull() | F.col("order_key").isNull()).select(
-            F.col("delivery_key").alias("delivery_id")
-        )
-        todo = todo.unionByName(ods_deliveries.join(unresolved, "delivery_id", "left_semi")).distinct()
-    batch = resolve_deliveries(todo, dim_couriers, dim_orders)
-    merged = scd1_merge(stored, batch, ["delivery_key"])
+    """Upsert all typed deliveries with their courier and order as known now."""
+    batch = resolve_deliveries(ods_deliveries, dim_couriers, dim_orders)
+    merged = scd1_merge(wh.table("fact_delivery"), batch, ["delivery_key"])
     cols = ["id", "delivery_key", "courier_key", "order_key", "rate", "sum", "tip_sum"]
+    hi = ods_deliveries.agg(F.max("updated_ts")).first()[0]
     return wh.write("fact_delivery", merged.select(*cols), last_ts=hi)

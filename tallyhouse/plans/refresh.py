@@ -110,20 +110,17 @@ class WarehousePipeline:
         elif name == "ods_deliveries":
             typed.load_deliveries(self.wh, self.table("stg_delivery_deliveries"), self.run_ts)
         elif name == "dim_users":
-            self._ensure(model.load_dim_users(self.wh, self.src["user_docs"]), name)
+            model.load_dim_users(self.wh, self.src["user_docs"])
         elif name == "dim_restaurants":
-            self._ensure(model.load_dim_restaurants(self.wh, self.src["restaurant_docs"]), name)
+            model.load_dim_restaurants(self.wh, self.src["restaurant_docs"])
         elif name == "dim_timestamps":
-            self._ensure(model.load_dim_timestamps(self.wh, self.src["order_docs"]), name)
+            model.load_dim_timestamps(self.wh, self.src["order_docs"])
         elif name == "dim_couriers":
             model.load_dim_couriers(self.wh, self.table("ods_couriers"))
         elif name == "dim_products":
-            self._ensure(model.load_dim_products(self.wh, self.src["restaurant_docs"], self.table("dim_restaurants")), name)
+            model.load_dim_products(self.wh, self.src["restaurant_docs"], self.table("dim_restaurants"))
         elif name == "dim_orders":
-            self._ensure(
-                model.load_dim_orders(self.wh, self.src["order_docs"], self.table("dim_users"), self.table("dim_restaurants")),
-                name,
-            )
+            model.load_dim_orders(self.wh, self.src["order_docs"], self.table("dim_users"), self.table("dim_restaurants"))
         elif name == "fact_product_sales":
             model.load_fact_product_sales(
                 self.wh,
@@ -143,10 +140,6 @@ class WarehousePipeline:
         else:
             raise KeyError(name)
 
-    def _ensure(self, df: DataFrame | None, name: str) -> None:
-        if df is None:
-            raise RuntimeError(f"{name}: no input rows above the start of history; nothing to build")
-
     def build(self, targets: list[str] | tuple[str, ...] = LOAD_ORDER, workers: int = 4) -> None:
         """Run the loads the targets need.  Loads whose inputs are ready run
         concurrently (Spark schedules jobs from several threads); a load starts

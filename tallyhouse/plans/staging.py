@@ -58,15 +58,16 @@ def stage_by_id_once(wh: Warehouse, name: str, source: DataFrame, cap: int | Non
     hi = batch.agg(F.max("id")).first()[0]
     if hi is None:
         return False
+    # A row that arrives meanwhile must not push the highest id out of the batch.
+    batch = source.where((F.col("id") > cursor) & (F.col("id") <= hi))
     wh.write(name, upsert(wh.table(name), batch, ["id"]), last_id=int(hi))
     return True
 
 
-def stage_by_id(wh: Warehouse, name: str, source: DataFrame, cap: int | None, max_runs: int | None = None) -> DataFrame:
-    """Repeat runs until nothing is left above the cursor (or ``max_runs``)."""
-    runs = 0
-    while (max_runs is None or runs < max_runs) and stage_by_id_once(wh, name, source, cap):
-        runs += 1
+def stage_by_id(wh: Warehouse, name: str, source: DataFrame, cap: int | None) -> DataFrame:
+    """Repeat runs until nothing is left above the cursor."""
+    while stage_by_id_once(wh, name, source, cap):
+        pass
     if wh.table(name) is None:
         wh.write(name, source.limit(0))
     return wh.table(name)
@@ -86,13 +87,12 @@ def stage_documents_once(wh: Warehouse, name: str, docs: DataFrame, cap: int | N
 
 
 def stage_documents(
-    wh: Warehouse, name: str, docs: DataFrame, cap: int | None, start: dt.datetime = DOC_START, max_runs: int | None = None
+    wh: Warehouse, name: str, docs: DataFrame, cap: int | None, start: dt.datetime = DOC_START
 ) -> DataFrame:
     """Repeat document runs until caught up; the staged table keeps the newest
     version of each document (greatest ``update_ts``, then greatest text)."""
-    runs = 0
-    while (max_runs is None or runs < max_runs) and stage_documents_once(wh, name, docs, cap, start):
-        runs += 1
+    while stage_documents_once(wh, name, docs, cap, start):
+        pass
     if wh.table(name) is None:
         wh.write(name, docs.select("object_id", "object_value", "update_ts").limit(0))
     return wh.table(name)

@@ -56,7 +56,9 @@ class Warehouse:
     def _read_log(self) -> dict[str, Commit]:
         try:
             log = self.spark.read.parquet(self._log).select(*COMMIT_SCHEMA.fieldNames())
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log isn't an empty warehouse
             return {}
         latest = log.groupBy("table_name").agg(F.max_by(F.struct(*log.columns), F.struct("version", "committed_at")).alias("c")).select("c.*")
         return {r["table_name"]: Commit(r["table_name"], r["version"], r["path"], r["last_id"], r["last_ts"]) for r in latest.collect()}
@@ -122,15 +124,6 @@ class Warehouse:
         self._append_commit(Commit(name, version, path, last_id, last_ts), now)
         return self.spark.read.parquet(path)
 
-    def touch_cursor(self, name: str, last_id: int | None = None, last_ts: dt.datetime | None = None) -> None:
-        """Move a cursor without new data (the table keeps its version)."""
-        prev = self._latest.get(name)
-        if prev is None:
-            return
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        new = Commit(name, prev.version, prev.path, prev.last_id if last_id is None else last_id, prev.last_ts if last_ts is None else last_ts)
-        self._append_commit(new, now)
-
     def _append_commit(self, c: Commit, now: dt.datetime) -> None:
         row = self.spark.createDataFrame([(c.table_name, c.version, c.path, c.last_id, c.last_ts, now)], COMMIT_SCHEMA)
         row.drop("table_name").coalesce(1).write.mode("append").parquet(f"{self._log}/table_name={c.table_name}")

@@ -20,6 +20,7 @@ from tallyhouse.functions import json as J
 from tallyhouse.operators.constraints import row_violations
 from tallyhouse.operators.merge import snapshot_merge
 from tallyhouse.plans.store import Warehouse
+from tallyhouse.session import settle
 
 MAX_ID_LENGTH = 24
 
@@ -78,6 +79,8 @@ def split_deliveries(raw: DataFrame, body_col: str = "object_value") -> tuple[Da
 
 
 def _split(typed: DataFrame, key_cols: list[str], value_cols: list[str], body_col: str) -> tuple[DataFrame, DataFrame]:
+    # Both halves read the typed fields; parsing again in each, and in its filter, costs several times as much.
+    typed = settle(typed)
     ok = typed.where(F.col("reason").isNull())
     distinct_good = ok.select(*value_cols).distinct()
     conflicted = distinct_good.groupBy(*key_cols).count().where("count > 1").select(*key_cols)

@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # A document with a repeated key stays readable: the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -51,6 +53,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute a table once: write it to the shared checkpoint folder and read it back.
+
+    Later steps then neither repeat the work nor depend on what executors hold,
+    and Spark knows the table's size, which decides how it is joined.
+    """
+    path = scratch_root(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partition_count(spark: SparkSession) -> int:
     """Number of partitions for a shuffle of table-sized data."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
