@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import mixing, packing, queries, simhash, substrings, toxicity
-from tallyhouse.llm.common import read_documents, read_labels, settle
+from tallyhouse.llm.common import read_documents, read_labels
+from tallyhouse.session import settle
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 

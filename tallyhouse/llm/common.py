@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import scratch_root
-
 
 #: Rows that a task turns into Python objects at a time.
 ROWS = 1000
@@ -32,17 +30,6 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % F.lit(folds)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Compute a table once: write it to the shared checkpoint folder and read it back.
-
-    Later steps then neither repeat the work nor depend on what executors hold,
-    and Spark knows the table's size, which decides how it is joined.
-    """
-    path = scratch_root(df.sparkSession, "settled")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a DDL string; only the driver can parse one."""
     return to_arrow_schema(StructType.fromDDL(ddl))
