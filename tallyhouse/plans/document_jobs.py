@@ -73,15 +73,16 @@ def literal_number(text_col: Column, key: str, doc: Column) -> Column:
     """A top-level numeric field as written (``105.00`` stays ``105.00``).
 
     The parsed value loses trailing zeros, so the digits are taken from the
-    document text, after string values and everything nested (to eight levels)
+    document text, after all other strings and everything nested (to eight levels)
     are cut out of it, and kept only when they parse to the same value as the
     field itself; a quoted value is returned without its quotes.
     """
-    flat = F.regexp_replace(text_col, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?!\s*:)', '""')
+    # Whole strings are read from left to right, so that no match begins at a closing quote.
+    flat = F.regexp_replace(text_col, rf'("{key}"\s*:)|"[^"\\]*+(?:\\.[^"\\]*+)*+"', "$1")
     flat = F.regexp_replace(flat, r"^\s*\{|\}\s*$", "")
     for _ in range(8):
         flat = F.regexp_replace(flat, r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]", "0")
-    digits = F.regexp_extract(flat, f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    digits = F.regexp_extract(flat, f'(?s).*"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
     path = f"$.{key}"
     kind = J.variant_type(doc, path)
     as_text = J.text(doc, path)

@@ -1,7 +1,7 @@
 """Staging loads: land each source as raw rows, resuming from saved cursors.
 
 * loyalty tables (ranks, users, outbox) are read above an id cursor in
-  batches of the lowest ids and upserted by id;
+  batches of the lowest ids, each added to the staged rows;
 * order-system documents are read above an update-time cursor (microseconds
   kept), in batches that never split rows tied on time, reduced to the newest
   version per document and merged so that only a newer version replaces a
@@ -59,8 +59,9 @@ def stage_by_id_once(wh: Warehouse, name: str, source: DataFrame, cap: int | Non
     if hi is None:
         return False
     # A row that arrives meanwhile must not push the highest id out of the batch.
+    # Ids above the cursor aren't staged yet: only the batch is written.
     batch = source.where((F.col("id") > cursor) & (F.col("id") <= hi))
-    wh.write(name, upsert(wh.table(name), batch, ["id"]), last_id=int(hi))
+    wh.write(name, batch, last_id=int(hi), append=True)
     return True
 
 

@@ -4,9 +4,10 @@ Parquet directories cannot be updated in place and a job must not overwrite
 the path it is reading, so every load writes its result to a new version
 folder ``<root>/<table>/v<version>`` and then appends one row to the commit
 log ``<root>/_commits/table_name=<table>``: version, path and the load's
-cursor.  Each table has its own log folder, so loads of different tables can
-commit concurrently.  Readers
-follow the log to the newest committed version.  A crash after the data write
+cursor.  A load that only adds rows writes just these; its version consists of
+the folders from ``first_version`` on.  Each table has its own log folder, so
+loads of different tables can commit concurrently.  Readers follow the log to
+the newest committed version.  A crash after the data write
 but before the commit leaves an orphan folder that the next run overwrites, so
 a rerun gives the same tables (the cursor is saved only after its data).
 
@@ -31,6 +32,7 @@ COMMIT_SCHEMA = StructType(
         StructField("last_id", LongType(), True),
         StructField("last_ts", TimestampNTZType(), True),
         StructField("committed_at", TimestampNTZType(), False),
+        StructField("first_version", LongType(), True),
     ]
 )
 
@@ -42,6 +44,7 @@ class Commit:
     path: str
     last_id: int | None
     last_ts: dt.datetime | None
+    first_version: int
 
 
 class Warehouse:
@@ -55,13 +58,19 @@ class Warehouse:
 
     def _read_log(self) -> dict[str, Commit]:
         try:
-            log = self.spark.read.parquet(self._log).select(*COMMIT_SCHEMA.fieldNames())
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).select(*COMMIT_SCHEMA.fieldNames())
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise  # an unreadable log isn't an empty warehouse
             return {}
         latest = log.groupBy("table_name").agg(F.max_by(F.struct(*log.columns), F.struct("version", "committed_at")).alias("c")).select("c.*")
-        return {r["table_name"]: Commit(r["table_name"], r["version"], r["path"], r["last_id"], r["last_ts"]) for r in latest.collect()}
+        return {
+            r["table_name"]: Commit(r["table_name"], r["version"], r["path"], r["last_id"], r["last_ts"], r["first_version"] or r["version"])
+            for r in latest.collect()
+        }
+
+    def _folder(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v{version:06d}"
 
     # -- reading -------------------------------------------------------
     def commit(self, name: str) -> Commit | None:
@@ -73,7 +82,9 @@ class Warehouse:
     def table(self, name: str) -> DataFrame | None:
         """The newest committed version of a table, or None before its first load."""
         c = self._latest.get(name)
-        return None if c is None else self.spark.read.parquet(c.path)
+        if c is None:
+            return None
+        return self.spark.read.parquet(*[self._folder(name, v) for v in range(c.first_version, c.version)], c.path)
 
     def cursor_id(self, name: str, default: int | None = None) -> int | None:
         c = self._latest.get(name)
@@ -103,15 +114,19 @@ class Warehouse:
         last_id: int | None = None,
         last_ts: dt.datetime | None = None,
         partition_by: list[str] | None = None,
+        append: bool = False,
     ) -> DataFrame:
         """Write a new version of ``name``, then commit it with its cursor.
 
+        With ``append`` the stored rows stay where they are and ``df`` holds only
+        the new ones, so that a load's writes grow with its batch, not its table.
         A cursor argument left as None keeps the previous cursor, so a load
         that read nothing leaves its cursor where it was.
         """
         prev = self._latest.get(name)
         version = 1 if prev is None else prev.version + 1
-        path = f"{self.root}/{name}/v{version:06d}"
+        first = prev.first_version if append and prev is not None else version
+        path = self._folder(name, version)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -121,11 +136,11 @@ class Warehouse:
         if last_ts is None and prev is not None:
             last_ts = prev.last_ts
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._append_commit(Commit(name, version, path, last_id, last_ts), now)
-        return self.spark.read.parquet(path)
+        self._append_commit(Commit(name, version, path, last_id, last_ts, first), now)
+        return self.table(name)
 
     def _append_commit(self, c: Commit, now: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(c.table_name, c.version, c.path, c.last_id, c.last_ts, now)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(c.table_name, c.version, c.path, c.last_id, c.last_ts, now, c.first_version)], COMMIT_SCHEMA)
         row.drop("table_name").coalesce(1).write.mode("append").parquet(f"{self._log}/table_name={c.table_name}")
         self._latest[c.table_name] = c
 
