@@ -7,7 +7,7 @@ half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, dec, money
@@ -35,19 +35,19 @@ def settlement_input(sales: DataFrame, dim_orders: DataFrame, dim_restaurants: D
     return lines.join(names, cond, "left").drop("__rid", "__rfrom").withColumn("settlement_date", F.to_date("ts"))
 
 
-def settlement_report(sales: DataFrame, dim_orders: DataFrame, dim_restaurants: DataFrame, fee_rate: str = FEE_RATE) -> DataFrame:
-    """Per restaurant version and day: item units, sales, bonuses, fee and reward."""
-    lines = settlement_input(sales, dim_orders, dim_restaurants)
-    g = lines.groupBy("restaurant_key", "restaurant_from", "restaurant_name", "settlement_date").agg(
+def _settle(lines: DataFrame, keys: list[str], fee_rate: str, *more: Column) -> DataFrame:
+    """Item units, sales, bonuses, fee and reward of each group of sales lines."""
+    g = lines.groupBy(*keys).agg(
         F.sum("count").cast("bigint").alias("orders_count"),
         F.sum("total_sum").alias("__total"),
         F.sum("bonus_payment").alias("__paid"),
         F.sum("bonus_grant").alias("__granted"),
+        *more,
     )
     rate = dec(fee_rate, 3, 2)
     return g.select(
         "restaurant_key",
-        "restaurant_from",
+        *[c for c in ("restaurant_from",) if c in keys],
         "restaurant_name",
         "settlement_date",
         "orders_count",
@@ -59,6 +59,18 @@ def settlement_report(sales: DataFrame, dim_orders: DataFrame, dim_restaurants:
     )
 
 
+def settlement_report(sales: DataFrame, dim_orders: DataFrame, dim_restaurants: DataFrame, fee_rate: str = FEE_RATE) -> DataFrame:
+    """The settlement per restaurant version and day."""
+    lines = settlement_input(sales, dim_orders, dim_restaurants)
+    return _settle(lines, ["restaurant_key", "restaurant_from", "restaurant_name", "settlement_date"], fee_rate)
+
+
+def settlement_by_restaurant(sales: DataFrame, dim_orders: DataFrame, dim_restaurants: DataFrame, fee_rate: str = FEE_RATE) -> DataFrame:
+    """The settlement per restaurant and day, under the name of the latest version among its lines."""
+    lines = settlement_input(sales, dim_orders, dim_restaurants)
+    return _settle(lines, ["restaurant_key", "settlement_date"], fee_rate, F.max_by("restaurant_name", "restaurant_from").alias("restaurant_name"))
+
+
 def load_settlement_report(wh: Warehouse, sales: DataFrame, dim_orders: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
     return wh.write("settlement_report", settlement_report(sales, dim_orders, dim_restaurants))
 

@@ -214,15 +214,16 @@ def order_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def bonus_lines(events: DataFrame) -> DataFrame:
-    """One row per product payment of ``bonus_transaction`` events."""
+def bonus_lines(events: DataFrame, *carry: str) -> DataFrame:
+    """One row per product payment of ``bonus_transaction`` events, with the event columns in ``carry``."""
     doc = J.parse(F.col("event_value"))
     tx = events.where(F.col("event_type") == "bonus_transaction").select(
-        J.text(doc, "$.order_id").alias("order_id"), F.explode(J.array(doc, "$.product_payments")).alias("p")
+        *carry, J.text(doc, "$.order_id").alias("order_id"), F.explode(J.array(doc, "$.product_payments")).alias("p")
     )
     pay, _ = C.decimal_value(F.col("p"), "$.bonus_payment", 14, 2)
     grant, _ = C.decimal_value(F.col("p"), "$.bonus_grant", 14, 2)
     return tx.select(
+        *carry,
         "order_id",
         J.text(F.col("p"), "$.product_id").alias("product_id"),
         pay.cast(MONEY).alias("bonus_payment"),
