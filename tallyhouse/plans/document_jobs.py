@@ -16,8 +16,10 @@ from tallyhouse.operators.dedup import distinct_values as distinct_rows
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators.merge import changed_rows as subtract_rows
+from tallyhouse.plans.document_rules import document_reason
 from tallyhouse.plans.model import SECONDS_TS, order_dates
-from tallyhouse.session import read_table
+from tallyhouse.plans.store import Warehouse
+from tallyhouse.session import read_table, scratch_root
 
 DOC_COLS = ["object_id", "update_ts", "object_value"]
 
@@ -226,50 +228,15 @@ def changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 INVALID_SOURCES = ("restaurant_docs", "user_docs", "order_docs")
 
 
-def _bad_numbers(doc: Column, source: str) -> Column:
-    def bad_money(v: Column, path: str) -> Column:
-        _, ok = C.decimal_value(v, path, 38, 2)
-        return F.coalesce(~ok, F.lit(False))
-
-    def bad_int(v: Column, path: str) -> Column:
-        _, ok = C.int_value(v, path, "bigint")
-        return F.coalesce(~ok, F.lit(False))
-
-    empty = F.array().cast("array<variant>")
-    if source == "restaurant_docs":
-        return F.exists(F.coalesce(J.array(doc, "$.menu"), empty), lambda x: bad_money(x, "$.price"))
-    if source == "order_docs":
-        items = F.coalesce(J.array(doc, "$.order_items"), empty)
-        return bad_money(doc, "$.cost") | F.exists(items, lambda x: bad_money(x, "$.price") | bad_int(x, "$.quantity"))
-    return F.lit(False)
-
-
 def invalid_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Document rows that cannot be staged or typed, with the first reason."""
+    """Document rows that cannot be staged or typed, with the first reason, written to a table of their own."""
     out = None
     for source in INVALID_SOURCES:
         docs = read_table(spark, source_dir, source)
-        doc = J.parse(F.col("object_value"))
-        doc_id = J.text(doc, "$._id")
-
-        def bad_time(path: str) -> Column:
-            raw = J.text(doc, path)
-            return raw.isNotNull() & C.text_timestamp(raw, SECONDS_TS).isNull()
-
-        time_bad = bad_time("$.update_ts")
-        if source == "order_docs":
-            time_bad = time_bad | bad_time("$.date")
-        reason = (
-            F.when(~J.is_object(doc), F.lit("not_json"))
-            .when(doc_id.isNotNull() & (doc_id != F.col("object_id")), F.lit("id_mismatch"))
-            .when(time_bad, F.lit("bad_time"))
-            .when(_bad_numbers(doc, source), F.lit("bad_number"))
-        )
-        rows = docs.select(F.lit(source).alias("source"), "object_id", "update_ts", reason.alias("reason")).where(
-            F.col("reason").isNotNull()
-        )
+        rows = docs.select(F.lit(source).alias("source"), "object_id", "update_ts", document_reason(source).alias("reason"))
+        rows = rows.where(F.col("reason").isNotNull())
         out = rows if out is None else out.unionByName(rows)
-    return out
+    return Warehouse(spark, scratch_root(spark, "invalid_documents")).write("document_quarantine", out)
 
 
 def restaurant_listing_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

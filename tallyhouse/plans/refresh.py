@@ -100,7 +100,9 @@ class WarehousePipeline:
             source, _ = staging.ID_SOURCES[name]
             staging.stage_by_id(self.wh, name, self.src[source], self.caps.get(name))
         elif name in staging.DOC_SOURCES:
-            staging.stage_documents(self.wh, name, self.src[staging.DOC_SOURCES[name]], self.caps.get(name))
+            source = staging.DOC_SOURCES[name]
+            staging.stage_documents(self.wh, name, self.src[source], self.caps.get(name))
+            staging.quarantine_documents(self.wh, name, source, self.src[source])
         elif name in staging.LISTING_SOURCES:
             staging.stage_listing(self.wh, name, self.src[staging.LISTING_SOURCES[name]])
         elif name == "ods_couriers":

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.incremental import batch_upper_bound, extract_by_id, window_rows
 from tallyhouse.operators.merge import upsert
+from tallyhouse.plans.document_rules import document_reason
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.sources.listing import DEFAULT_LIMIT, pages_of
 
@@ -87,6 +88,21 @@ def stage_documents_once(wh: Warehouse, name: str, docs: DataFrame, cap: int | N
     return True
 
 
+def quarantine_documents(wh: Warehouse, name: str, source: str, docs: DataFrame, start: dt.datetime = DOC_START) -> None:
+    """Add the bad documents that ``name`` staged since the last call, with their reason, to ``<name>_quarantine``.
+
+    They stay in the staged table too, where their good fields are still of use.
+    The quarantine has its own cursor, so that a stop neither loses nor repeats rows.
+    """
+    table = f"{name}_quarantine"
+    lo, hi = wh.cursor_ts(table, start), wh.cursor_ts(name, start)
+    if wh.has(table) and hi <= lo:
+        return
+    rows = window_rows(docs, lo, hi, "update_ts")
+    bad = rows.select("object_id", "object_value", "update_ts", document_reason(source).alias("reason"))
+    wh.write(table, bad.where(F.col("reason").isNotNull()), last_ts=hi, append=True)
+
+
 def stage_documents(
     wh: Warehouse, name: str, docs: DataFrame, cap: int | None, start: dt.datetime = DOC_START
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans import delivery_jobs, document_jobs
-from tallyhouse.plans.staging import stage_by_id, stage_by_id_once
+from tallyhouse.plans.staging import quarantine_documents, stage_by_id, stage_by_id_once, stage_documents
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.session import scratch_root
 
@@ -106,3 +106,14 @@ def test_costs_of_exported_orders_keep_their_digits(spark, sf001):
     found = {(r.object_id, r.update_ts, r.cost) for r in document_jobs.json_path(spark, sf001).collect()}
     rows = pq.read_table(os.path.join(sf001, "order_docs.parquet")).to_pylist()
     assert found == {(r["object_id"], r["update_ts"], json.loads(r["object_value"], parse_float=str, parse_int=str).get("cost")) for r in rows}
+
+
+def test_bad_documents_are_quarantined_once(spark, folder):
+    wh = Warehouse(spark, scratch_root(spark, "quarantine"))
+    docs = spark.read.parquet(os.path.join(folder, "order_docs.parquet"))
+    want = [("c", "id_mismatch"), ("d", "bad_time"), ("e", "bad_number"), ("f", "not_json")]
+    late = spark.createDataFrame([("g", AT + dt.timedelta(days=1), '{"cost": 1234567890123456}')], "object_id string, update_ts timestamp_ntz, object_value string")
+    for rows, bad in ((docs, want), (docs, want), (docs.unionByName(late), [*want, ("g", "bad_number")])):
+        stage_documents(wh, "orders", rows, None)
+        quarantine_documents(wh, "orders", "order_docs", rows)
+        assert sorted((r.object_id, r.reason) for r in wh.table("orders_quarantine").collect()) == bad
