@@ -57,8 +57,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """List every line of at least 20 words that stands earlier in the corpus, with the place of its first copy."""
-    return lines.repeated_units(read_documents(spark, folder), "line", least_words=20)
+    """List every line that stands earlier in the corpus, with the place of its first copy."""
+    return lines.repeated_units(read_documents(spark, folder), "line")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, lines, mixing, packing, quality, recounting, simhash, sketches, substrings, toxicity
+from tallyhouse.llm import language, lines, mixing, packing, quality, queries, recounting, simhash, sketches, substrings, toxicity
 from tallyhouse.llm.suffixes import equal_classes
 from tallyhouse.llm.tokens import TokenIds, read_ranks
 
@@ -227,3 +227,9 @@ def test_repeated_lines(spark, nothing):
     assert sorted(map(tuple, gone.collect())) == [(2, 2, 16, 1, 0), (4, 0, 14, 1, 0), (4, 15, 29, 1, 0)]
     assert {r.doc_id: r.text for r in lines.without_units(docs, gone).collect()} == {1: made[0][1], 2: "x\n", 3: None, 4: "\n"}
     assert lines.repeated_units(nothing).count() == 0
+
+
+def test_short_repeated_lines_are_listed(spark, tmp_path):
+    made = [(1, "Read more\nHome"), (2, "home\n\n \nread  more")]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, queries.repeated_lines(spark, str(tmp_path)).collect())) == [(2, 0, 4, 1, 10), (2, 8, 18, 1, 0)]
