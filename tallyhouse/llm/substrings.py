@@ -9,7 +9,10 @@ move many times its size, so that the work is narrowed first:
    several documents can hold one.
 2. The bytes of these stretches meet by hash.  Where several different ones do,
    their suffixes are sorted and compared (see ``suffixes``); each class of
-   equal strings learns its smallest document id.
+   equal strings learns its smallest document id.  Where a passage stands in
+   many documents, the stretches across its edges differ but share its hash.
+   Stretches with such a crowded hash are cut into single strings, which meet by
+   a hash of their own, so that no task gets all of them.
 3. Each document drops what its strings have in earlier documents.
 
 Documents are dealt to blocks by id.  Within a block, and again within a hash
@@ -33,6 +36,8 @@ BLOCK = 8_000_000
 SLICE = 1 << 18
 #: Strings in a stretch at most: a bit each.
 STRETCH = 64
+#: Different stretches that may share a hash, beyond one for each block, before they are cut into single strings.
+CROWD = 10_000
 REPLY = "block long, kind int, bucket long, data binary"
 
 
@@ -58,17 +63,18 @@ class Block:
         self._find_stretches()
 
     def _find_stretches(self) -> None:
-        """Places, lengths (in strings) and least hashes of all stretches."""
+        """Places, lengths (in strings), least hashes and hashes of the whole text of all stretches."""
         length = self.length
         size = 2 * length // 5
-        places, runs, keys = [], [], []
+        places, runs, keys, marks = [], [], [], []
         whole = np.zeros(len(self.bytes) + 1, np.int8)  # where a string still fits its document
         fits = self.ends - self.starts >= length
         whole[self.starts[fits]] += 1
         whole[self.ends[fits] - length + 1] -= 1
         whole = np.cumsum(whole, dtype=np.int8)[:-1]
         for at in range(0, max(0, len(self.bytes) - length + 1), SLICE):
-            low = _mix(PrefixHashes(self.bytes[at : at + SLICE + length - 1]).windows(size))
+            hashes = PrefixHashes(self.bytes[at : at + SLICE + length - 1])
+            low = _mix(hashes.windows(size))
             span, covered = length - size + 1, 1
             while covered < span:
                 step = min(covered, span - covered)
@@ -90,8 +96,10 @@ class Block:
             places.append(head + at)
             runs.append(run)
             keys.append(low[head])
+            marks.append(hashes.of(head, run + (length - 1)))
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
         self.place, self.run, self.key = join(places, np.int64), join(runs, np.int64), join(keys, np.uint64)
+        self.mark = join(marks, np.uint64)
         self.doc = np.searchsorted(self.ends, self.place, side="right")
 
     def distinct_keys(self) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +110,31 @@ class Block:
         last = np.r_[head[1:], len(keys)] - 1 if len(head) else head
         return keys[head], docs[head] != docs[last]
 
-    def shared(self, replies: dict[int, bytes], buckets: int) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-        """The stretches that other documents may share: their numbers, and for each which different text it has.
+    def variants(self) -> np.ndarray:
+        """How many different stretches have each of the ``distinct_keys``, up to 65,535."""
+        if not len(self.key):
+            return np.zeros(0, np.uint16)
+        order = np.lexsort((self.mark, self.key))
+        keys, marks = self.key[order], self.mark[order]
+        head = np.r_[True, keys[1:] != keys[:-1]]
+        fresh = head | np.r_[True, marks[1:] != marks[:-1]]
+        return np.minimum(np.add.reduceat(fresh.astype(np.int64), np.flatnonzero(head)), 65_535).astype(np.uint16)
+
+    def _cut_crowded(self, crowded: np.ndarray) -> None:
+        """Replace stretches that have a crowded hash by their single strings, each with a hash of its own."""
+        single = np.isin(self.key, crowded)
+        times = np.where(single, self.run, 1)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        self.place, self.key, self.doc = np.repeat(self.place, times) + nth, np.repeat(self.key, times), np.repeat(self.doc, times)
+        self.run = np.repeat(np.where(single, 1, self.run), times)
+        own = np.flatnonzero(np.repeat(single, times))
+        place, key = self.place[own], self.key[own]
+        for i in range(self.length):
+            key = (key + self.bytes[place + i]) * np.uint64(0x9E3779B97F4A7C15)
+        self.key[own] = _mix(key)
+
+    def shared(self, replies: dict[int, bytes], crowded: np.ndarray, buckets: int) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+        """Keep only the stretches that other documents may share, and tell which different text each has.
 
         Also these texts, and the number of the first stretch with each.
         """
@@ -113,18 +144,33 @@ class Block:
             own = np.flatnonzero(bucket == b)
             several[own] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
         chosen = np.flatnonzero(np.isin(self.key, keys[several]))
+        self.place, self.run, self.key, self.doc = self.place[chosen], self.run[chosen], self.key[chosen], self.doc[chosen]
+        if len(crowded):
+            self._cut_crowded(crowded)
         seen: dict[bytes, int] = {}
         raw, stop = self.raw, self.place + self.run + (self.length - 1)
-        text = np.fromiter((seen.setdefault(raw[a:b], len(seen)) for a, b in zip(self.place[chosen].tolist(), stop[chosen].tolist())), np.int64, len(chosen))
+        text = np.fromiter((seen.setdefault(raw[a:b], len(seen)) for a, b in zip(self.place.tolist(), stop.tolist())), np.int64, len(self.place))
         first = np.zeros(len(seen), np.int64)
-        first[text[::-1]] = chosen[::-1]
-        return chosen, text, list(seen), first
+        first[text[::-1]] = np.arange(len(text))[::-1]
+        return text, list(seen), first
 
 
 def _replies(table: pa.Table, kind: int) -> dict[int, bytes]:
     return {r["bucket"]: r["data"] for r in table.to_pylist() if r["kind"] == kind}
 
 
+def _crowded(table: pa.Table) -> np.ndarray:
+    """The crowded hashes among the replies to a block."""
+    return np.frombuffer(b"".join(_replies(table, 3).values()), np.uint64)
+
+
+def crowded_keys(keys: np.ndarray, variants: np.ndarray, crowd: int) -> np.ndarray:
+    """Hashes with more than ``crowd`` different stretches beyond one for each block, from the counts of all blocks."""
+    more = np.flatnonzero(variants > 1)
+    found, number = np.unique(keys[more], return_inverse=True)
+    return found[np.bincount(number, variants[more] - 1.0, len(found)) > crowd]
+
+
 def _strings_met(texts: list[bytes], keys: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
     """For each text (a stretch) the bits of its strings that also start in a document before the text's own.
 
@@ -158,13 +204,14 @@ def _strings_met(texts: list[bytes], keys: np.ndarray, docs: np.ndarray, length:
     return masks | bits[number]
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...] = (), whole_characters: bool = False, crowd: int = CROWD) -> DataFrame:
     """doc_id, n_bytes, spans (start and stop of each removed run) and kept (the other bytes) for each row.
 
     Texts are taken as UTF-8, null ones as empty.  Rows with equal ids never
     take anything from each other; those without an id come last.  ``carry``
     names further columns of ``docs`` to hand through.  With ``whole_characters``
-    what is left of a character that was cut apart goes, too.
+    what is left of a character that was cut apart goes, too.  ``crowd`` only
+    says how the work is dealt to tasks.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(partition_count(docs.sparkSession), -(-total // BLOCK))
@@ -174,18 +221,27 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
 
     def hashes(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
-        keys, _ = Block(table, length).distinct_keys()
+        made = Block(table, length)
+        keys, variants = made.distinct_keys()[0], made.variants()
         bucket = keys % np.uint64(blocks)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(blocks + 1, dtype=np.uint64))
-        return arrow_table(reply, [(block, 0, b, keys[order[cuts[b] : cuts[b + 1]]].tobytes()) for b in range(blocks) if cuts[b] < cuts[b + 1]])
+        parts = ((b, order[cuts[b] : cuts[b + 1]]) for b in range(blocks) if cuts[b] < cuts[b + 1])
+        return arrow_table(reply, [(block, 0, b, keys[own].tobytes() + variants[own].tobytes()) for b, own in parts])
 
     def several(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        parts = [np.frombuffer(r["data"], np.uint64) for r in rows]
-        found, count = np.unique(np.concatenate(parts), return_counts=True)
-        found = found[count > 1]
-        return arrow_table(reply, [(r["block"], 1, r["bucket"], np.packbits(np.isin(p, found)).tobytes()) for r, p in zip(rows, parts)])
+        sizes = [len(r["data"]) // 10 for r in rows]
+        parts = [np.frombuffer(r["data"], np.uint64, n) for r, n in zip(rows, sizes)]
+        variants = np.concatenate([np.frombuffer(r["data"], np.uint16, n, 8 * n) for r, n in zip(rows, sizes)])
+        keys = np.concatenate(parts)
+        crowded = crowded_keys(keys, variants, crowd)
+        _, number, count = np.unique(keys, return_inverse=True, return_counts=True)
+        met = np.split(count[number] > 1, np.cumsum(sizes)[:-1])
+        out = [(r["block"], 1, r["bucket"], np.packbits(m).tobytes()) for r, m in zip(rows, met)]
+        if len(crowded):
+            out += [(r["block"], 3, r["bucket"], p[np.isin(p, crowded)].tobytes()) for r, p in zip(rows, parts)]
+        return arrow_table(reply, out)
 
     sent_columns = "block long, bucket long, keys binary, docs binary, sizes binary, texts binary"
     stretches = arrow_schema(sent_columns)
@@ -194,7 +250,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         if not len(table):
             return arrow_table(stretches, [])
         block = Block(table, length)
-        _, _, texts, first = block.shared(_replies(replies, 1), blocks)
+        _, texts, first = block.shared(_replies(replies, 1), _crowded(replies), blocks)
         keys, ids = block.key[first], block.ids[block.doc[first]]
         bucket = keys % np.uint64(blocks)
         rows = []
@@ -224,20 +280,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         if not len(table):
             return arrow_table(results, [])
         block = Block(table, length)
-        chosen, text, texts, first = block.shared(_replies(replies, 1), blocks)
+        text, texts, first = block.shared(_replies(replies, 1), _crowded(replies), blocks)
         masks = np.zeros(len(texts), np.uint64)
         bucket = block.key[first] % np.uint64(blocks)
         for b, data in _replies(replies, 2).items():
             masks[bucket == b] = np.frombuffer(data, np.uint64)
-        later = block.ids[block.doc[chosen]] > block.ids[block.doc[first[text]]]
+        later = block.ids[block.doc] > block.ids[block.doc[first[text]]]
         mask = np.where(later, np.uint64(0xFFFFFFFFFFFFFFFF), masks[text])
         edges = np.zeros(len(block.bytes) + 1, np.int32)
         hit = np.flatnonzero(mask)
         for at in range(0, len(hit), 1 << 14):
             some = hit[at : at + (1 << 14)]
             bits = np.unpackbits(mask[some].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(bool)
-            which, nth = np.nonzero(bits & (np.arange(STRETCH) < block.run[chosen[some]][:, None]))
-            start = block.place[chosen[some]][which] + nth
+            which, nth = np.nonzero(bits & (np.arange(STRETCH) < block.run[some][:, None]))
+            start = block.place[some][which] + nth
             np.add.at(edges, start, 1)
             np.add.at(edges, start + length, -1)
         gone = np.cumsum(edges[:-1], dtype=np.int32) > 0

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -53,12 +54,25 @@ def test_repeated_passages_equal_brute_force(docs, rows, nothing):
                 gone[k : k + 50] = True
         seen.update(strings)
         want[i] = (len(raw), bytes(b for b, g in zip(raw, gone) if not g))
-    found = substrings.remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == want
+    for crowd in (substrings.CROWD, 3, 0):
+        found = substrings.remove_repeats(docs, crowd=crowd).collect()
+        assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == want
     assert all(sum(s.stop - s.start for s in r.spans) == r.n_bytes - len(r.kept) for r in found)
     assert substrings.remove_repeats(nothing).count() == 0
 
 
+def test_a_common_passage_is_dealt_to_many_buckets():
+    rng = random.Random(11)
+    passage = words(rng, 30)
+    table = pa.table({"doc_id": range(500), "text": [words(rng, 20) + passage + words(rng, 20) for _ in range(500)]})
+    block = substrings.Block(table, 50)
+    crowded = substrings.crowded_keys(block.distinct_keys()[0], block.variants(), 100)
+    assert len(crowded)
+    _, texts, first = block.shared({}, crowded, 16)
+    load = np.bincount((block.key[first] % np.uint64(16)).astype(int), [len(t) for t in texts], 16)
+    assert load.max() < 1.5 * load.mean()
+
+
 def test_suffix_classes_equal_brute_force():
     rng = np.random.default_rng(3)
     text = rng.integers(97, 99, 4000).astype(np.uint8)
