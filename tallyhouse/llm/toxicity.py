@@ -124,13 +124,13 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], words: int = 4000)
     return join(order(seen, chosen)), join(order(usual, [w for w, c in usual.items() if c > 2 and w not in chosen]))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
-    """Weights of a logistic regression by Newton steps."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.05) -> np.ndarray:
+    """Coefficients of a logistic regression of weighted examples by Newton steps."""
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        h = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w += np.linalg.solve(h, x.T @ (y - p) - ridge * w)
+        h = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
+        w += np.linalg.solve(h, x.T @ (weight * (y - p)) - ridge * w)
     return w
 
 
@@ -138,10 +138,12 @@ def _features(hits: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(hits)), hits > 0, np.log1p(np.maximum(hits - 1, 0))], axis=1).astype(float)
 
 
-def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
+def fit_toxicity(texts: list[str], labels: list[int], weights: list[float] | None = None) -> ToxicityModel:
     """Train the dictionaries on labelled texts and calibrate the thresholds on them.
 
-    With no toxic example every text scores low.
+    ``weights`` tell how many labelled texts each example stands for, 1 if left
+    out, so that the probability follows the share of toxic texts among all of
+    them.  With no toxic example every text scores low.
     """
     toxic = [t for t, y in zip(texts, labels) if y == 1]
     ordinary = [t for t, y in zip(texts, labels) if y != 1]
@@ -149,22 +151,23 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
     if not one:
         return ToxicityModel(b"", two, longest=-1)
     y = np.array([int(v == 1) for v in labels], dtype=float)
+    weight = np.ones(len(y)) if weights is None else np.array(weights, dtype=float)
     best: tuple[float, ToxicityModel] | None = None
     for longest in (3, 4):
         for least in (6, 10):
             model = ToxicityModel(one, two, longest, least)
             count = Hits(model).__getitem__
             x = _features(np.array([sum(map(count, words_of(t))) for t in texts]))
-            w = _logistic(x, y)
+            w = _logistic(x, y, weight)
             p = np.clip(1 / (1 + np.exp(-x @ w)), 1e-6, 1 - 1e-6)
-            loss = -float(np.mean(y * np.log(p) + (1 - y) * np.log(1 - p)))
+            loss = -float(np.average(y * np.log(p) + (1 - y) * np.log(1 - p), weights=weight))
             if best is None or loss < best[0] - 1e-4:
                 best = loss, ToxicityModel(one, two, longest, least, *map(float, w))
     return best[1]
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> tuple[list[str], list[int]]:
-    """At most ``per_class`` labelled texts of either class, the same ones on every run.
+def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> tuple[list[str], list[int], list[float]]:
+    """At most ``per_class`` labelled texts of either class, the same ones on every run, and how many each stands for.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label (0 or 1).
     Rows without a label are left out.  Ids are drawn first; only the drawn
@@ -177,12 +180,13 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = 3000)
         drawn = part if drawn is None else drawn.union(part)
     ids = {r.doc_id: r.label for r in drawn.collect()}
     if not ids:
-        return [], []
+        return [], [], []
+    stands_for = {r.label: max(1.0, r["count"] / per_class) for r in known.groupBy("label").count().collect()}
     spark = docs.sparkSession
     wanted = F.broadcast(spark.createDataFrame([(k,) for k in ids], "doc_id long"))
     rows = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return [r.text or "" for r in rows], [ids[r.doc_id] for r in rows]
+    return [r.text or "" for r in rows], [ids[r.doc_id] for r in rows], [stands_for[ids[r.doc_id]] for r in rows]
 
 
 def _scorer(model: ToxicityModel):

@@ -189,6 +189,18 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert all(0 <= r.score < 0.7 for r in toxicity.score_toxicity(docs.where("text is null or text = ''"), toxicity.fit_toxicity([], [])).collect())
 
 
+def test_toxicity_follows_the_share_of_all_labelled_texts(spark):
+    rng = random.Random(12)
+    labels = [int(i % 5 == 0) for i in range(500)]
+    texts = [words(rng, 30) + (" zorkhead" if rng.random() < (0.9 if y else 0.1) else "") for y in labels]  # an invented insult
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame(list(enumerate(labels)), "doc_id long, label int")
+    some, kinds, weights = toxicity.labelled_examples(docs, known, per_class=100)
+    assert Counter(kinds) == {0: 100, 1: 100} and sum(weights) == 500
+    copied = [(t, y) for t, y, w in zip(some, kinds, weights) for _ in range(int(w))]
+    assert toxicity.fit_toxicity(some, kinds, weights).bias == pytest.approx(toxicity.fit_toxicity(*map(list, zip(*copied))).bias)
+
+
 def test_language_by_cross_parsing(spark):
     rng = random.Random(2)
     kinds = {"aa": ["ka", "ro", "mun"], "bb": ["schle", "ing", "wor"]}
