@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, lines, mixing, packing, quality, simhash, substrings, toxicity
+from tallyhouse.llm import alignment, language, lines, mixing, packing, quality, simhash, substrings, toxicity, urls
 from tallyhouse.llm.common import fold, read_documents, read_labels
+from tallyhouse.session import read_table, settle
+
+#: Sites to crawl and to leave out: verdict, host and start of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -66,3 +76,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = substrings.remove_repeats(read_documents(spark, folder))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return cut.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL, naming the rule that decides."""
+    return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two public tokenizers on every document, and tell how usual the links are."""
+    aligned = alignment.align_tokens(read_documents(spark, folder), alignment.read_vocabularies())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = settle(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.count_links(stored)
