@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.fs
 import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import map_batches
@@ -110,15 +110,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def share_file(spark, name: str, data: bytes) -> str:
-    """Write a file to the shared checkpoint folder and have Spark copy it to the executors; returns its name."""
-    where = posixpath.join(scratch_root(spark, name), name)
+def share_file(spark: SparkSession, label: str, data: bytes) -> str:
+    """Write a file to the shared checkpoint folder and have Spark copy it to the executors; returns its name there."""
+    where = scratch_root(spark, label)
     files, path = pa.fs.FileSystem.from_uri(where) if ":" in where else (pa.fs.LocalFileSystem(), where)
     files.create_dir(posixpath.dirname(path))
     with files.open_output_stream(path) as out:
         out.write(data)
     spark.sparkContext.addFile(where)
-    return name
+    return posixpath.basename(where)
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], otherwise: str = "allow") -> DataFrame:
@@ -131,8 +131,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], otherwis
     empty host and path, which no rule fits.  Repeated rows are judged each.
     The list has to fit the driver's memory.
     """
-    data = list_bytes(rules)
-    name = share_file(pages.sparkSession, f"url-list-{xxhash.xxh64_hexdigest(data)}", data)
+    name = share_file(pages.sparkSession, "url-list", list_bytes(rules))
 
     def start():
         listed = DigestList(np.memmap(SparkFiles.get(name), dtype="u1", mode="r"))
