@@ -1,8 +1,7 @@
 """Align the tokens of two tokenizers on the same text.
 
-A text is cut before the white space that follows a word, where neither
-vocabulary has a token that would cross, and a worker aligns each distinct
-piece once.  The tokenizers' spans tell where tokens end.  Spans count
+A text is cut at the ends of its words, where neither vocabulary has a token
+that would cross, and a worker aligns each distinct piece once.  The tokenizers' spans tell where tokens end.  Spans count
 characters, so that where some take several bytes, or a token is a single byte
 of one, the tokens' decoded bytes tell it instead.
 """
@@ -25,9 +24,10 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.common import map_batches
 from tallyhouse.session import settle
 
-PIECE = re.compile(r"[ \n]*\S+")
+#: ASCII signs, as a range for regular expressions.
+SIGNS = r"!-/:-@\[-`{-~"
 #: Pieces that a worker remembers; it forgets all of them at this number.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 600_000
 SPACE = "▁"
 
 
@@ -45,6 +45,20 @@ def read_vocabularies(folder: str | None = None, byte_level: str = "byte_bpe_50k
         return Vocabularies(a.read(), b.read())
 
 
+def piece_pattern(entries: list[bytes]) -> re.Pattern:
+    """Matches the pieces of a text that starts with a space.
+
+    They end before white space, and before an ASCII sign unless some entry of
+    the vocabularies has a sign behind the same character.  Where such a
+    character is split between entries, only white space ends a piece.
+    """
+    before = {c for e in entries for c in re.findall(rf"([^\s{SIGNS}])[{SIGNS}]", e.decode("utf-8", "replace"))}
+    if "\ufffd" in before:
+        return re.compile(r"[ \n]*\S+")
+    joined = SIGNS + "".join(map(re.escape, sorted(before)))
+    return re.compile(rf"[ \n]*\S[^\s{SIGNS}]*(?:(?<=[{joined}])[{SIGNS}][^\s{SIGNS}]*)*")
+
+
 def byte_characters() -> dict[str, int]:
     """The characters by which byte-level vocabularies write bytes: printable ones stand for themselves."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -76,11 +90,15 @@ class PieceAligner(dict):
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        special = {t.content for t in self.a.get_added_tokens_decoder().values()}
+        usual_a = [t for t in self.bytes_a.values() if t.decode("utf-8", "replace") not in special]
+        usual_b = [t for i, t in enumerate(self.bytes_b) if not (self.b.is_control(i) or self.b.is_unknown(i))]
+        self.pattern = piece_pattern(usual_a + usual_b)
 
     def pieces(self, text: str) -> list[str]:
         """The text behind a space, cut where no token crosses."""
         text = f" {text}"
-        found = PIECE.findall(text)
+        found = self.pattern.findall(text)
         return found if sum(map(len, found)) == len(text) else [text]
 
     def of(self, text: str | None) -> list[Aligned]:
@@ -99,16 +117,16 @@ class PieceAligner(dict):
     def _align(self, piece: str) -> Aligned | None:
         coded = self.a.encode(piece, add_special_tokens=False)
         led = piece.startswith(" ")  # sentencepiece puts a space before every text
-        found = self.b.encode(piece[1:] if led else piece, return_type="offset_mapping")
+        found = self.b.encode(piece[1:] if led else f"\n{piece}", return_type="offset_mapping")
         ids_a, ids_b, spans_a, spans_b = coded.ids, found["ids"], coded.offsets, found["offsets"]
-        if not led:
-            ids_b, spans_b = ids_b[1:], spans_b[1:]
+        if not led:  # without that space, and the line break that keeps it apart
+            ids_b, spans_b = ids_b[2:], spans_b[2:]
         bytes_a, bytes_b = list(map(self.bytes_a.__getitem__, ids_a)), list(map(self.bytes_b.__getitem__, ids_b))
         whole = piece.encode("utf-8", "surrogatepass")
         if b"".join(bytes_a) != whole or b"".join(bytes_b) != whole:
             return None
         if len(whole) == len(piece):
-            ends_a, ends_b = [stop for _, stop in spans_a], [stop + led for _, stop in spans_b]
+            ends_a, ends_b = [stop for _, stop in spans_a], [stop + (1 if led else -1) for _, stop in spans_b]
         else:  # spans count characters, and a token can end inside one
             ends_a, ends_b = list(accumulate(map(len, bytes_a))), list(accumulate(map(len, bytes_b)))
         links, groups, i, j, first_a, first_b = [], [], 0, 0, 0, 0
@@ -173,7 +191,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     kept = [c for c in aligned.columns if c not in ("pairs", "times")]
     counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("count"))
     first_id = Window.partitionBy(F.shiftright("pair", 32))
-    counts = counts.withColumn("best", F.col("count") == F.max("count").over(first_id))
+    counts = settle(counts.withColumn("best", F.col("count") == F.max("count").over(first_id)))
     numbered = aligned.withColumn("_row", F.monotonically_increasing_id())
     links = numbered.select("_row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("_row", "link.*")
     summed = links.join(counts, links["pairs"] == counts["pair"]).groupBy("_row").agg(
