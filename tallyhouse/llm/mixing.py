@@ -51,8 +51,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
     full = F.coalesce(F.sum(most * F.col("source_size")).over(before), F.lit(0.0))
     left = F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     levels = weighed.withColumn("level", (F.sum("source_size").over(every) - full) / left)
-    # The level that holds is the one of the first source that it doesn't fill.
-    common = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(every)
+    # The level that holds is the one of the first source, in this order, that it doesn't fill.
+    levels = levels.withColumn("place", F.row_number().over(order))
+    common = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(every)
     share = F.least(F.col("weight") * common["level"], most * F.col("source_size"))
     return levels.select("source", "source_size", F.coalesce(share, most * F.col("source_size")).cast("double").alias("target"))
 

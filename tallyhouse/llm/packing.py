@@ -93,7 +93,9 @@ class Lengths:
 
 
 def best_two_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence number and the place in it of each piece; no piece is longer than ``room``."""
+    """The sequence number and the place in it of each piece; a piece longer than ``room`` is an error."""
+    if len(lengths) and lengths.max() > room:
+        raise ValueError(f"a piece of {lengths.max()} tokens doesn't fit a sequence of {room}")
     left = Lengths(lengths)
     sequence, place = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     number = 0

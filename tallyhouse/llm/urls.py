@@ -94,7 +94,7 @@ class DigestList:
             asked[url] = [p + url[1][:n] for p in parents[url[0]] if p in listed for n in self.lengths.tolist() if n <= len(url[1])]
         entries = list({e for group in asked.values() for e in group})
         verdicts = {e: int(self.verdicts[place]) for e, place in zip(entries, self.find(entries)) if place >= 0}
-        best = {url: max((e for e in group if verdicts.get(e)), key=len, default=None) for url, group in asked.items()}
+        best = {url: max((e for e in group if verdicts.get(e)), key=lambda e: (len(e), len(e.partition("/")[0])), default=None) for url, group in asked.items()}
         rules = [best[url] for url in zip(hosts, paths)]
         return rules, [None if r is None else VERDICTS[verdicts[r]] for r in rules]
 
@@ -126,7 +126,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], otherwis
 
     ``rules`` are (verdict, host, path) with the verdict "allow" or "block".  A
     rule fits its host and all subdomains where the path starts with the
-    rule's; the longest one wins.  URLs that no rule fits get ``otherwise``:
+    rule's; the longest one wins, and of two as long the one with the longer host.  URLs that no rule fits get ``otherwise``:
     what isn't listed isn't blocked.  Null, empty and malformed URLs have an
     empty host and path, which no rule fits.  Repeated rows are judged each.
     The list has to fit the driver's memory.

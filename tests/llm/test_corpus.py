@@ -147,6 +147,25 @@ def test_mix_reaches_its_targets(spark, docs, rows, nothing):
     assert mixing.draw_copies(mixing.document_sizes(nothing), mixing.plan_mix(mixing.document_sizes(nothing))).count() == 0
 
 
+def test_mix_targets_equal_plain_resharing(spark):
+    rng = random.Random(13)
+    cases = [[1, 1, 1, 40, 5, 40, 40], [10] * 4, [0, 0], [0, 7], [5]] + [[rng.choice([0, 1, 1, 5, 40, 300]) for _ in range(rng.randint(1, 9))] for _ in range(8)]
+    for sizes in cases:
+        names = [f"s{i}" for i in range(len(sizes) - 1)] + [None]
+        weights = [(5, 2, 1)[i % 3] for i in range(len(sizes))]
+        want, open_ = [0.0] * len(sizes), set(range(len(sizes)))
+        while open_:  # fill up the sources that get too much, share the rest anew
+            left = sum(sizes) - sum(want[i] for i in range(len(sizes)) if i not in open_)
+            share = {i: left * weights[i] / sum(weights[j] for j in open_) for i in open_}
+            full = {i for i in open_ if share[i] > 3 * sizes[i]}
+            for i in full or open_:
+                want[i] = 3.0 * sizes[i] if full else share[i]
+            open_ = open_ - full if full else set()
+        table = spark.createDataFrame(list(zip(names, sizes)), "source string, size long")
+        found = {r.source: r.target for r in mixing.source_targets(table).collect()}
+        assert found == pytest.approx(dict(zip(names, want)))
+
+
 def test_text_measures_equal_brute_force(docs, rows, nothing):
     found = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text, *_ in rows:
@@ -255,6 +274,18 @@ def test_repeated_lines(spark, nothing):
     assert lines.repeated_units(nothing).count() == 0
 
 
+def test_sentences_repeated_inside_long_lines_are_listed(spark, monkeypatch):
+    shared = "The same passage stands in both lines."
+    made = [(1, f"One start here. {shared} One end."), (2, f"Another start! {shared} Another end."), (3, shared)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    for share in (lines.CROWDED, 2):
+        monkeypatch.setattr(lines, "CROWDED", share)
+        gone = lines.repeated_units(docs)
+        assert sorted(map(tuple, gone.collect())) == [(2, 15, 15 + len(shared), 1, 16), (3, 0, len(shared), 1, 16)]
+    overlapping = spark.createDataFrame([(2, 0, 30), (2, 15, 20), (2, 28, 40)], "doc_id long, start long, stop long")
+    assert {r.doc_id: r.text for r in lines.without_units(docs, overlapping).collect()}[2] == made[1][1][40:]
+
+
 def test_short_repeated_lines_are_listed(spark, tmp_path):
     made = [(1, "Read more\nHome"), (2, "home\n\n \nread  more")]
     spark.createDataFrame(made, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
