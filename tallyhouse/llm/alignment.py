@@ -28,6 +28,8 @@ from tallyhouse.session import settle
 SIGNS = r"!-/:-@\[-`{-~"
 #: Pieces that a worker remembers; it forgets all of them at this number.
 REMEMBERED_PIECES = 600_000
+#: A table of so many pair counts (17 bytes each) is sent to every task; a longer one is joined by shuffling.
+SENT_PAIRS = 1_000_000
 SPACE = "▁"
 
 
@@ -192,6 +194,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("count"))
     first_id = Window.partitionBy(F.shiftright("pair", 32))
     counts = settle(counts.withColumn("best", F.col("count") == F.max("count").over(first_id)))
+    if counts.count() <= SENT_PAIRS:
+        counts = F.broadcast(counts)
     numbered = aligned.withColumn("_row", F.monotonically_increasing_id())
     links = numbered.select("_row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("_row", "link.*")
     summed = links.join(counts, links["pairs"] == counts["pair"]).groupBy("_row").agg(

@@ -112,7 +112,7 @@ def slow_alignment(aligner, text):
     return len(a), len(b), ";".join(groups), links
 
 
-def test_alignment_equals_brute_force(spark, aligner):
+def test_alignment_equals_brute_force(spark, aligner, monkeypatch):
     rng = random.Random(3)
     signs = ["hello", "wörld", "don't", "漢字", "😀", "é", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1c", "\u00a0", "3.5", "…", "”,", "²", ".", "<s>", "<|endoftext|>", "<unk>", "x", "\x00", "👩‍👧", "l’"]
     made = ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(400)]
@@ -125,9 +125,12 @@ def test_alignment_equals_brute_force(spark, aligner):
     docs = spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(made)], "doc_id long, text string, pair string")
     path = f"{spark.conf.get('spark.checkpoint.dir')}/aligned"
     alignment.align_tokens(docs, alignment.read_vocabularies()).write.mode("overwrite").parquet(path)
-    found = alignment.count_links(spark.read.parquet(path)).select("doc_id", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum").collect()
-    assert Counter(map(tuple, found)) == Counter(
+    expected = Counter(
         (i // 2, n_a, n_b, groups, len(links), sum(counts[p] == best[p[0]] for p in links), sum(counts[p] for p in links))
         for i, (n_a, n_b, groups, links) in enumerate(want)
     )
+    for sent in (alignment.SENT_PAIRS, 0):
+        monkeypatch.setattr(alignment, "SENT_PAIRS", sent)
+        found = alignment.count_links(spark.read.parquet(path)).select("doc_id", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum")
+        assert Counter(map(tuple, found.collect())) == expected
     assert alignment.align_tokens(docs.limit(0), alignment.read_vocabularies()).count() == 0
