@@ -17,7 +17,7 @@ from tallyhouse.plans.jobs import new_pipeline
 from tallyhouse.plans.marts import ledger_input
 from tallyhouse.plans.typed import delivery_checks, split_deliveries, split_named
 from tallyhouse.session import read_table
-from tallyhouse.sources.listing import pages_of
+from tallyhouse.sources.listing import landed_listing, read_listing
 
 CAST_ORDER = ["order_ts", "delivery_ts", "rate", "sum", "tip_sum"]
 
@@ -116,9 +116,11 @@ def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_paginated(spark: SparkSession, source_dir: str, limit: int = 50) -> DataFrame:
-    """The delivery listing with each record's page number."""
+    """Read the delivery listing page by page; each record with its number and page."""
     listing = read_table(spark, source_dir, "delivery_api")
-    return pages_of(listing, limit).select("rec_no", "page_no", "body")
+    pages = read_listing(spark, landed_listing(listing, "to_json(struct(rec_no, body))"), limit)
+    record = F.from_json("body", "rec_no long, body string")
+    return pages.select(record["rec_no"].alias("rec_no"), "page_no", record["body"].alias("body"))
 
 
 def attach_group_average(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.incremental import incremental_window
 from tallyhouse.operators.joins import lookup, point_in_time_join
 from tallyhouse.operators.keys import max_id, number_rows
-from tallyhouse.operators.merge import scd1_merge, upsert
+from tallyhouse.operators.merge import scd1_merge
 from tallyhouse.operators.scd2 import scd2_merge
 from tallyhouse.plans.store import Warehouse
 
@@ -180,10 +180,12 @@ def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame,
     newest document refers to, which spares reading old documents again.
     """
     rows, hi = _window(wh, "dim_orders", order_docs)
+    if hi is None and wh.unchanged("dim_orders"):
+        return wh.table("dim_orders")
     refs = wh.table("dim_orders_refs")
     if hi is not None or refs is None:
         latest = latest_per_key(order_rows(rows), ["order_key"], ["update_ts", "object_value"])
-        refs = wh.write("dim_orders_refs", upsert(refs, latest, ["order_key"], newer_by=["update_ts", "object_value"]))
+        refs = wh.upsert("dim_orders_refs", latest, ["order_key"], ["update_ts", "object_value"])
     with_user = lookup(refs, dim_users, [("user_ref", "user_id")], {"user_key": "user_id"})
     with_rest = point_in_time_join(
         with_user,

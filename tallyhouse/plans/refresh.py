@@ -3,8 +3,9 @@
 Each load reads its inputs (sources or tables written earlier in the pass),
 writes its table and commits its cursor.  A stop between any two writes
 leaves committed loads committed; the next pass resumes from their cursors.
-A pass over unchanged sources rewrites nothing that matters: cursors find no
-new rows, snapshots find no changes, and ids are kept.
+Each table is committed with the versions of the tables it was made from, and
+a load whose inputs haven't changed is skipped, so that a pass over unchanged
+sources writes no table.
 """
 
 from __future__ import annotations
@@ -57,6 +58,9 @@ DEPENDS_ON = {
     "courier_ledger": ("fact_delivery", "dim_couriers", "dim_orders"),
 }
 
+# Loads that read nothing but tables of the warehouse.
+DERIVED = {"ods_couriers", "ods_deliveries", "ods_restaurants", "dim_couriers", "fact_product_sales", "fact_delivery", "settlement_report", "courier_ledger"}
+
 
 def needed_loads(targets: list[str] | tuple[str, ...]) -> list[str]:
     """The loads a set of targets needs, in load order."""
@@ -96,6 +100,11 @@ class WarehousePipeline:
         return df
 
     def run_load(self, name: str) -> None:
+        """Run one load, unless it would read the same tables as when its own was written."""
+        read = {d: self.wh.commit(d) for d in DEPENDS_ON.get(name, ())}
+        self.wh.inputs[name] = ", ".join(f"{d} version {c.version if c else 0}" for d, c in read.items())
+        if name in DERIVED and self.wh.unchanged(name):
+            return
         if name in staging.ID_SOURCES:
             source, _ = staging.ID_SOURCES[name]
             staging.stage_by_id(self.wh, name, self.src[source], self.caps.get(name))
@@ -104,7 +113,7 @@ class WarehousePipeline:
             staging.stage_documents(self.wh, name, self.src[source], self.caps.get(name))
             staging.quarantine_documents(self.wh, name, source, self.src[source])
         elif name in staging.LISTING_SOURCES:
-            staging.stage_listing(self.wh, name, self.src[staging.LISTING_SOURCES[name]])
+            staging.stage_listing(self.wh, name, self.src.service(staging.LISTING_SOURCES[name]))
         elif name == "ods_couriers":
             typed.load_named(self.wh, name, self.table("stg_delivery_couriers"), self.run_ts)
         elif name == "ods_restaurants":

@@ -4,10 +4,10 @@
   batches of the lowest ids, each added to the staged rows;
 * order-system documents are read above an update-time cursor (microseconds
   kept), in batches that never split rows tied on time, reduced to the newest
-  version per document and merged so that only a newer version replaces a
-  staged one;
+  version per document and added to the staged table, in which only a newer
+  version replaces another;
 * delivery-service listings are read page by page and replace their raw
-  table in full.
+  table in full, once all pages have been read and if any record changed.
 
 Each batch is written before its cursor is committed, so a stop anywhere
 replays at most one batch, and replaying changes nothing.
@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.incremental import batch_upper_bound, extract_by_id, window_rows
-from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.document_rules import document_reason
 from tallyhouse.plans.store import Warehouse
-from tallyhouse.sources.listing import DEFAULT_LIMIT, pages_of
+from tallyhouse.sources.listing import Fetch, read_listing
 
 DOC_START = dt.datetime(2022, 1, 1)
 
@@ -62,7 +61,7 @@ def stage_by_id_once(wh: Warehouse, name: str, source: DataFrame, cap: int | Non
     # A row that arrives meanwhile must not push the highest id out of the batch.
     # Ids above the cursor aren't staged yet: only the batch is written.
     batch = source.where((F.col("id") > cursor) & (F.col("id") <= hi))
-    wh.write(name, batch, last_id=int(hi), append=True)
+    wh.append(name, batch, last_id=int(hi))
     return True
 
 
@@ -83,8 +82,7 @@ def stage_documents_once(wh: Warehouse, name: str, docs: DataFrame, cap: int | N
         return False
     batch = window_rows(docs, cursor, hi, "update_ts")
     newest = latest_per_key(batch.select("object_id", "object_value", "update_ts"), ["object_id"], ["update_ts", "object_value"])
-    merged = upsert(wh.table(name), newest, ["object_id"], newer_by=["update_ts", "object_value"])
-    wh.write(name, merged, last_ts=hi)
+    wh.upsert(name, newest, ["object_id"], ["update_ts", "object_value"], last_ts=hi)
     return True
 
 
@@ -100,7 +98,7 @@ def quarantine_documents(wh: Warehouse, name: str, source: str, docs: DataFrame,
         return
     rows = window_rows(docs, lo, hi, "update_ts")
     bad = rows.select("object_id", "object_value", "update_ts", document_reason(source).alias("reason"))
-    wh.write(table, bad.where(F.col("reason").isNotNull()), last_ts=hi, append=True)
+    wh.append(table, bad.where(F.col("reason").isNotNull()), last_ts=hi)
 
 
 def stage_documents(
@@ -115,11 +113,18 @@ def stage_documents(
     return wh.table(name)
 
 
-def stage_listing(wh: Warehouse, name: str, listing: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def stage_listing(wh: Warehouse, name: str, fetch: Fetch, **options) -> DataFrame:
     """Replace a raw listing table: one row per record, id = position in the
-    listing, object_value = the record as served.  An empty listing empties
-    the table."""
-    paged = pages_of(listing.select("rec_no", "body"), limit)
-    raw = paged.select(F.col("position").alias("id"), F.col("body").alias("object_value"))
+    listing, object_value = the record as served.
+
+    The stored table stays until every page has been read, and if a page fails
+    or the pages don't fit together.  An empty listing empties it.  A listing
+    without changes is not written again; only its load time is saved.
+    """
+    found = read_listing(wh.spark, fetch, **options)
+    seen = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("position", "body").cast("decimal(38,0)"))).first()
+    wh.inputs[name] = f"{seen[0]} records, digest {seen[1]}"
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return wh.write(name, raw, last_ts=loaded_at)
+    if wh.unchanged(name):
+        return wh.confirm(name, loaded_at)
+    return wh.write(name, found.select(F.col("position").alias("id"), F.col("body").alias("object_value")), last_ts=loaded_at)

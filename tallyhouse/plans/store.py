@@ -1,15 +1,20 @@
 """Versioned Parquet tables with load cursors, committed through one log.
 
 Parquet directories cannot be updated in place and a job must not overwrite
-the path it is reading, so every load writes its result to a new version
-folder ``<root>/<table>/v<version>`` and then appends one row to the commit
-log ``<root>/_commits/table_name=<table>``: version, path and the load's
-cursor.  A load that only adds rows writes just these; its version consists of
-the folders from ``first_version`` on.  Each table has its own log folder, so
-loads of different tables can commit concurrently.  Readers follow the log to
-the newest committed version.  A crash after the data write
-but before the commit leaves an orphan folder that the next run overwrites, so
-a rerun gives the same tables (the cursor is saved only after its data).
+the path it is reading, so every load writes a new part ``<root>/<table>/v<version>``
+and then appends one row to the commit log ``<root>/_commits/table_name=<table>``:
+the parts that make up the table, the load's cursor, and the versions of the
+tables it read.  A load that adds or updates rows writes just these.  Of rows
+with one key the newest counts, which readers find when a table has several
+parts.  Small parts are folded into the next write as soon as they have grown
+to half of the part before, so that a table of n rows has about log n parts and
+each row is rewritten about as often, whatever the size of the batches.
+
+Each table has its own log folder, so loads of different tables can commit
+concurrently.  Readers follow the log to the newest committed version.  A crash
+after the data write but before the commit leaves an orphan folder that the
+next run overwrites, so a rerun gives the same tables (the cursor is saved only
+after its data).
 
 One writer per warehouse root is assumed.
 """
@@ -17,23 +22,18 @@ One writer per warehouse root is assumed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
-from pyspark.errors import AnalysisException
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType(), False),
-        StructField("version", LongType(), False),
-        StructField("path", StringType(), False),
-        StructField("last_id", LongType(), True),
-        StructField("last_ts", TimestampNTZType(), True),
-        StructField("committed_at", TimestampNTZType(), False),
-        StructField("first_version", LongType(), True),
-    ]
+from tallyhouse.operators.dedup import latest_per_key
+
+COMMIT_SCHEMA = (
+    "table_name string, version long, parts array<struct<version: long, rows: long>>, keys array<string>, newer_by array<string>, "
+    "last_id long, last_ts timestamp_ntz, inputs string, committed_at timestamp_ntz"
 )
 
 
@@ -41,10 +41,29 @@ COMMIT_SCHEMA = StructType(
 class Commit:
     table_name: str
     version: int
-    path: str
+    parts: tuple[tuple[int, int], ...]  # version and rows of each
+    keys: tuple[str, ...]
+    newer_by: tuple[str, ...]
     last_id: int | None
     last_ts: dt.datetime | None
-    first_version: int
+    inputs: str | None
+
+
+def parts_to_keep(rows: list[int]) -> int:
+    """How many of a table's parts stay when the next one is written; the others are folded into it."""
+    kept, after = len(rows), rows[-1] if rows else 0
+    for at in range(len(rows) - 2, -1, -1):
+        if rows[at] >= 2 * after:
+            break
+        kept, after = at, after + rows[at]
+    return kept
+
+
+def newest(rows: DataFrame, keys: list[str] | tuple[str, ...], newer_by: list[str] | tuple[str, ...]) -> DataFrame:
+    """The newest row of each key, with the columns in their order."""
+    if set(keys) == set(rows.columns):
+        return rows.distinct()
+    return latest_per_key(rows, list(keys), list(newer_by)).select(*rows.columns)
 
 
 class Warehouse:
@@ -55,23 +74,30 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_commits"
         self._latest: dict[str, Commit] = self._read_log()
+        #: What each load reads in this pass; saved with its table.
+        self.inputs: dict[str, str] = {}
 
     def _read_log(self) -> dict[str, Commit]:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).select(*COMMIT_SCHEMA.fieldNames())
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise  # an unreadable log isn't an empty warehouse
             return {}
         latest = log.groupBy("table_name").agg(F.max_by(F.struct(*log.columns), F.struct("version", "committed_at")).alias("c")).select("c.*")
         return {
-            r["table_name"]: Commit(r["table_name"], r["version"], r["path"], r["last_id"], r["last_ts"], r["first_version"] or r["version"])
+            r["table_name"]: Commit(
+                r["table_name"], r["version"], tuple(map(tuple, r["parts"])), tuple(r["keys"]), tuple(r["newer_by"]), r["last_id"], r["last_ts"], r["inputs"]
+            )
             for r in latest.collect()
         }
 
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
+    def _read(self, name: str, parts: tuple[tuple[int, int], ...]) -> DataFrame:
+        return self.spark.read.parquet(*[self._folder(name, version) for version, _ in parts])
+
     # -- reading -------------------------------------------------------
     def commit(self, name: str) -> Commit | None:
         return self._latest.get(name)
@@ -84,7 +110,13 @@ class Warehouse:
         c = self._latest.get(name)
         if c is None:
             return None
-        return self.spark.read.parquet(*[self._folder(name, v) for v in range(c.first_version, c.version)], c.path)
+        rows = self._read(name, c.parts)
+        return newest(rows, c.keys, c.newer_by) if c.keys and len(c.parts) > 1 else rows
+
+    def unchanged(self, name: str) -> bool:
+        """Whether a table was written from the same inputs as this pass reads."""
+        c = self._latest.get(name)
+        return c is not None and c.inputs is not None and c.inputs == self.inputs.get(name)
 
     def cursor_id(self, name: str, default: int | None = None) -> int | None:
         c = self._latest.get(name)
@@ -107,40 +139,59 @@ class Warehouse:
         return self.spark.createDataFrame(rows, schema)
 
     # -- writing -------------------------------------------------------
-    def write(
+    def write(self, name: str, df: DataFrame, last_id: int | None = None, last_ts: dt.datetime | None = None) -> DataFrame:
+        """Replace ``name``, then commit it with its cursor.
+
+        A cursor argument left as None keeps the previous cursor, so a load
+        that read nothing leaves its cursor where it was.
+        """
+        return self._commit_part(name, df, (), (), (), last_id, last_ts)
+
+    def append(self, name: str, df: DataFrame, last_id: int | None = None, last_ts: dt.datetime | None = None) -> DataFrame:
+        """Add rows that the table doesn't hold yet; writes grow with them, not with the table."""
+        return self.upsert(name, df, [], [], last_id, last_ts)
+
+    def upsert(
         self,
         name: str,
         df: DataFrame,
+        keys: list[str],
+        newer_by: list[str],
         last_id: int | None = None,
         last_ts: dt.datetime | None = None,
-        partition_by: list[str] | None = None,
-        append: bool = False,
     ) -> DataFrame:
-        """Write a new version of ``name``, then commit it with its cursor.
+        """Add or update the rows of ``df``, which has one row for each key.
 
-        With ``append`` the stored rows stay where they are and ``df`` holds only
-        the new ones, so that a load's writes grow with its batch, not its table.
-        A cursor argument left as None keeps the previous cursor, so a load
-        that read nothing leaves its cursor where it was.
+        Of the rows with one key that the table has received, the greatest by
+        ``newer_by`` counts, in whatever order they came and how often.
         """
+        prev = self._latest.get(name)
+        parts = prev.parts if prev else ()
+        kept = parts_to_keep([rows for _, rows in parts])
+        if parts[kept:]:
+            df = self._read(name, parts[kept:]).unionByName(df)
+            df = newest(df, keys, newer_by) if keys else df
+        return self._commit_part(name, df, parts[:kept], tuple(keys), tuple(newer_by), last_id, last_ts)
+
+    def _commit_part(self, name, df, parts, keys, newer_by, last_id, last_ts) -> DataFrame:
         prev = self._latest.get(name)
         version = 1 if prev is None else prev.version + 1
-        first = prev.first_version if append and prev is not None else version
-        path = self._folder(name, version)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        if last_id is None and prev is not None:
-            last_id = prev.last_id
-        if last_ts is None and prev is not None:
-            last_ts = prev.last_ts
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._append_commit(Commit(name, version, path, last_id, last_ts, first), now)
+        df.write.mode("overwrite").parquet(self._folder(name, version))
+        rows = self._read(name, ((version, 0),)).count()
+        self._append_commit(Commit(name, version, (*parts, (version, rows)), keys, newer_by, last_id, last_ts, self.inputs.get(name)))
         return self.table(name)
 
-    def _append_commit(self, c: Commit, now: dt.datetime) -> None:
-        row = self.spark.createDataFrame([(c.table_name, c.version, c.path, c.last_id, c.last_ts, now, c.first_version)], COMMIT_SCHEMA)
+    def confirm(self, name: str, last_ts: dt.datetime) -> DataFrame:
+        """Save a new cursor for a table that stays as it is."""
+        self._append_commit(replace(self._latest[name], last_ts=last_ts))
+        return self.table(name)
+
+    def _append_commit(self, c: Commit) -> None:
+        prev = self._latest.get(c.table_name)
+        if prev is not None:
+            c = replace(c, last_id=prev.last_id if c.last_id is None else c.last_id, last_ts=prev.last_ts if c.last_ts is None else c.last_ts)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(*astuple(c), now)], COMMIT_SCHEMA)
         row.drop("table_name").coalesce(1).write.mode("append").parquet(f"{self._log}/table_name={c.table_name}")
         self._latest[c.table_name] = c
 

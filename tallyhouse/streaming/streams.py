@@ -5,7 +5,8 @@ warehouse table with ``foreachBatch``.  Progress lives in the query's
 checkpoint, so a restarted query resumes after the last committed batch; the
 merges are idempotent (newer-wins for documents, upsert by id for events,
 replay of the change log for history), so a batch replayed after a failure
-changes nothing.  Arrival order does not matter.
+changes nothing.  Arrival order does not matter.  A micro-batch of documents or
+events writes its own rows, not the table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from tallyhouse.functions import json as J
 from tallyhouse.functions.calendar import ts_lit
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.keys import number_rows
-from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.scd2 import scd2_merge
 from tallyhouse.plans.model import HISTORY_END, HISTORY_START
 from tallyhouse.plans.refresh import LOAD_ORDER, WarehousePipeline
@@ -45,13 +45,13 @@ def stream_table(
 def merge_documents(wh: Warehouse, name: str, batch: DataFrame) -> None:
     """Newer-wins merge of document rows (greatest update_ts, then greatest text)."""
     newest = latest_per_key(batch.select("object_id", "object_value", "update_ts"), ["object_id"], ["update_ts", "object_value"])
-    wh.write(name, upsert(wh.table(name), newest, ["object_id"], newer_by=["update_ts", "object_value"]))
+    wh.upsert(name, newest, ["object_id"], ["update_ts", "object_value"])
 
 
 def merge_events(wh: Warehouse, name: str, batch: DataFrame) -> None:
     """Upsert outbox events by id; an id always carries the same event."""
-    events = latest_per_key(batch.select("id", "event_ts", "event_type", "event_value"), ["id"], ["event_ts", "event_type", "event_value"])
-    wh.write(name, upsert(wh.table(name), events, ["id"]))
+    values = ["event_ts", "event_type", "event_value"]
+    wh.upsert(name, latest_per_key(batch.select("id", *values), ["id"], values), ["id"], values)
 
 
 RESTAURANT_LOG = "restaurant_changes"
@@ -68,9 +68,7 @@ def merge_restaurant_history(wh: Warehouse, name: str, batch: DataFrame) -> None
     """
     spark = batch.sparkSession
     rows = batch.where(F.col("update_ts") > ts_lit(HISTORY_START)).select("object_id", "update_ts", "object_value").distinct()
-    log = wh.table(RESTAURANT_LOG)
-    merged_log = rows if log is None else log.unionByName(rows).distinct()
-    log = wh.write(RESTAURANT_LOG, merged_log)
+    log = wh.upsert(RESTAURANT_LOG, rows, rows.columns, rows.columns)
     touched = rows.select(F.col("object_id").alias("restaurant_id")).distinct()
     doc = J.parse(F.col("object_value"))
     changes = log.select(

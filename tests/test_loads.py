@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.incremental import extract_by_timestamp
 from tallyhouse.operators.merge import scd1_merge, upsert
 from tallyhouse.plans.refresh import LOAD_ORDER, WarehousePipeline
-from tallyhouse.plans.staging import stage_documents
-from tallyhouse.plans.store import Warehouse
+from tallyhouse.plans.staging import stage_documents, stage_listing
+from tallyhouse.plans.store import Warehouse, parts_to_keep
 from tallyhouse.plans.typed import split_deliveries
-from tallyhouse.sources.listing import fetch_with_retries
+from tallyhouse.sources import listing
+from tallyhouse.sources.listing import fetch_with_retries, read_listing
 from tallyhouse.sources.tables import SourceTables
 
 T = dt.datetime
@@ -141,22 +142,86 @@ def test_refresh_rerun_and_resume(spark, sf001):
     assert _snapshot(Warehouse(spark, stopped.root)) == first
 
 
-def test_paged_source_reads_each_record_once(spark):
-    # a made-up service of 120 records whose page at offset 50 fails once per stripe
-    records = [{"_id": f"id{i:03d}", "name": f"n{i}"} for i in range(120)]
-    failures = {}
-
-    def fetch(offset, limit, params):
-        assert params["sort_field"] == "id" and params["sort_direction"] == "asc"
-        if offset == 50 and not failures.get(offset):
-            failures[offset] = True
-            raise IOError("made-up transient failure")
-        return records[offset : offset + limit]
-
-    from tallyhouse.sources.listing import paged_source
-
-    spark.dataSource.register(paged_source(fetch))
-    df = spark.read.format("paged_service").option("limit", 50).option("partitions", 2).option("retries", 3).load()
-    rows = sorted((r["position"], r["page_no"]) for r in df.collect())
-    assert [p for p, _ in rows] == list(range(1, 121))
-    assert {pg for _, pg in rows} == {0, 1, 2}
+def _service(folder, count, failing=None, times=1, limit=10):
+    """A made-up service of ``count`` records that notes each call, and fails ``times`` times at one offset."""
+
+    def fetch(offset, size, params):
+        assert params["sort_field"] == "id" and params["sort_direction"] == "asc" and size == limit
+        os.makedirs(folder, exist_ok=True)
+        calls = len([f for f in os.listdir(folder) if f.startswith(f"{offset}-")])
+        open(os.path.join(folder, f"{offset}-{calls}"), "w").close()
+        if offset == failing and calls < times:
+            raise IOError("made-up failure")
+        return [{"_id": f"id{i}", "name": "é"} for i in range(offset, min(count, offset + size))]
+
+    return fetch
+
+
+def test_each_page_is_read_once_up_to_the_first_empty_one(spark):
+    folder = _root(spark, "calls")
+    found = read_listing(spark, _service(folder, 395, failing=50), limit=10, retries=3, wait_seconds=0, partitions=2)
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == [(i + 1, i // 10, f'{{"_id": "id{i}", "name": "é"}}') for i in range(395)]
+    assert found.count() == 395  # counting doesn't fetch again
+    calls = sorted(tuple(map(int, f.split("-"))) for f in os.listdir(folder))
+    # 40 pages with records, one of them asked for twice, and one empty page for each partition
+    assert calls == sorted([(10 * i, 0) for i in range(41)] + [(50, 1), (480, 0)])
+
+
+def test_a_stored_listing_stays_until_all_pages_are_read(spark):
+    wh, options = Warehouse(spark, _root(spark, "listing")), {"limit": 10, "retries": 2, "wait_seconds": 0, "partitions": 2}
+    assert stage_listing(wh, "raw", _service(_root(spark, "calls"), 25), **options).count() == 25
+    loaded, version = wh.cursor_ts("raw"), wh.commit("raw").version
+    with pytest.raises(Exception, match="failed 2 times"):
+        stage_listing(wh, "raw", _service(_root(spark, "calls"), 250, failing=240, times=99), **options)
+
+    def growing(offset, limit, params):  # a made-up service whose middle pages are gone by the time they are read
+        return [] if 50 <= offset < 160 else ["{}"] * min(limit, max(0, 200 - offset))
+
+    with pytest.raises(RuntimeError, match="changed while it was read"):
+        stage_listing(wh, "raw", growing, **options)
+    assert wh.table("raw").count() == 25 and wh.cursor_ts("raw") == loaded
+    stage_listing(wh, "raw", _service(_root(spark, "calls"), 25), **options)
+    assert wh.commit("raw").version == version and wh.cursor_ts("raw") > loaded
+    assert stage_listing(wh, "raw", _service(_root(spark, "calls"), 0), **options).count() == 0
+
+
+def test_landed_listings_are_served_in_order(spark, monkeypatch):
+    monkeypatch.setattr(listing, "FILE_RECORDS", 7)
+    made = spark.createDataFrame([(3 * i, f"record {i}") for i in range(100)], "rec_no long, body string").repartition(5)
+    fetch = listing.landed_listing(made)
+    assert len(fetch.files) > 10
+    assert [r for at in range(0, 120, 9) for r in fetch(at, 9, {})] == [f"record {i}" for i in range(100)]
+    assert listing.landed_listing(made.limit(0))(0, 9, {}) == []
+
+
+def test_writes_grow_with_batches_not_with_the_table(spark):
+    wh, written = Warehouse(spark, _root(spark, "parts")), []
+    schema = "k long, ts int, v string"
+    want = {}
+    for n in range(24):
+        batch = {(7 * n + i) % 90: (n if i else 0, f"{n}-{i}") for i in range(10)}  # every first row is late
+        wh.upsert("t", spark.createDataFrame([(k, *r) for k, r in batch.items()], schema), ["k"], ["ts", "v"])
+        want |= {k: max(r, want.get(k, r)) for k, r in batch.items()}
+        written.append(wh.commit("t").parts[-1][1])
+    assert {r.k: (r.ts, r.v) for r in wh.table("t").collect()} == want
+    assert len(wh.commit("t").parts) <= 6 and sorted(written)[12] <= 30
+    again = Warehouse(spark, wh.root)
+    assert again.commit("t") == wh.commit("t") and again.table("t").count() == len(want)
+
+
+def test_parts_stay_few_and_rows_are_seldom_rewritten():
+    parts, written = [], 0
+    for _ in range(5000):
+        kept = parts_to_keep(parts)
+        parts = parts[:kept] + [sum(parts[kept:]) + 1]
+        written += parts[-1]
+    assert sum(parts) == 5000 and len(parts) <= 14 and written <= 14 * 5000
+
+
+def test_a_pass_over_unchanged_sources_writes_no_table(spark, sf001):
+    wh = Warehouse(spark, _root(spark, "unchanged"))
+    for day in (1, 2):
+        WarehousePipeline(wh, SourceTables(spark, sf001), T(2024, 2, day)).build()
+        versions = {n: wh.commit(n).version for n in LOAD_ORDER}
+        assert set(versions.values()) == {1}
