@@ -81,23 +81,35 @@ def snapshot_merge(
     return upsert(current.select(id_col, *cols, stamp_col), staged.select(id_col, *cols, stamp_col), key_cols)
 
 
-def scd1_merge(
+def scd1_changes(
     target: DataFrame | None,
     batch: DataFrame,
     key_cols: list[str],
     id_col: str = "id",
 ) -> DataFrame:
-    """Type-1 merge: overwrite attributes by key, keep surrogate ids stable.
+    """The rows of ``batch`` that are new to ``target`` or differ from it, with their ids.
 
     ``batch`` holds one row per key and every target column except ``id_col``.
-    New keys get ids from the current maximum + 1 in key order.
+    Known keys keep their id; new keys get ids from the current maximum + 1 in
+    key order.
     """
     value_cols = [c for c in batch.columns if c not in key_cols and c != id_col]
-    if target is None:
-        return number_rows(batch, key_cols, 0, id_col).select(id_col, *key_cols, *value_cols)
-    new_keys = batch.select(*key_cols).join(target.select(*key_cols), key_cols, "left_anti")
-    ids = number_rows(new_keys, key_cols, max_id(target, id_col), id_col)
-    staged = batch.join(target.select(*key_cols, F.col(id_col).alias("__old")), key_cols, "left").join(ids, key_cols, "left")
-    staged = staged.select(F.coalesce("__old", id_col).alias(id_col), *key_cols, *value_cols)
     cols = [id_col, *key_cols, *value_cols]
-    return upsert(target.select(*cols), staged.select(*cols), key_cols)
+    if target is None:
+        return number_rows(batch, key_cols, 0, id_col).select(*cols)
+    stored = target.select(*key_cols, F.col(id_col).alias("__old"), F.struct(*value_cols).alias("__stored"))
+    met = batch.join(stored, key_cols, "left")
+    known = met.where(F.col("__old").isNotNull() & ~F.struct(*value_cols).eqNullSafe(F.col("__stored")))
+    fresh = number_rows(met.where(F.col("__old").isNull()).select(*key_cols, *value_cols), key_cols, max_id(target, id_col), id_col)
+    return known.withColumnRenamed("__old", id_col).select(*cols).unionByName(fresh.select(*cols))
+
+
+def scd1_merge(
+    target: DataFrame | None,
+    batch: DataFrame,
+    key_cols: list[str],
+    id_col: str = "id",
+) -> DataFrame:
+    """Type-1 merge: overwrite attributes by key, keep surrogate ids stable (see ``scd1_changes``)."""
+    changes = scd1_changes(target, batch, key_cols, id_col)
+    return changes if target is None else upsert(target.select(*changes.columns), changes, key_cols)

@@ -21,7 +21,7 @@ from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.incremental import incremental_window
 from tallyhouse.operators.joins import lookup, point_in_time_join
 from tallyhouse.operators.keys import max_id, number_rows
-from tallyhouse.operators.merge import scd1_merge
+from tallyhouse.operators.merge import scd1_changes
 from tallyhouse.operators.scd2 import scd2_merge
 from tallyhouse.plans.store import Warehouse
 
@@ -54,8 +54,7 @@ def load_dim_users(wh: Warehouse, user_docs: DataFrame) -> DataFrame | None:
         return wh.table("dim_users")
     latest = latest_per_key(user_rows(rows), ["user_id"], ["update_ts", "object_value"])
     batch = latest.select("user_id", "user_name", "user_login")
-    merged = scd1_merge(wh.table("dim_users"), batch, ["user_id"])
-    return wh.write("dim_users", merged.select("id", "user_id", "user_name", "user_login"), last_ts=hi)
+    return wh.upsert("dim_users", scd1_changes(wh.table("dim_users"), batch, ["user_id"]), ["user_id"], [], last_ts=hi)
 
 
 # -- restaurants (type 2 on name) ----------------------------------------------
@@ -110,9 +109,8 @@ def load_dim_timestamps(wh: Warehouse, order_docs: DataFrame) -> DataFrame | Non
 def load_dim_couriers(wh: Warehouse, ods_couriers: DataFrame) -> DataFrame:
     """Compare all couriers: load times can repeat or step back, so that they can't tell what changed."""
     batch = ods_couriers.select(F.col("object_id").alias("courier_key"), "name")
-    merged = scd1_merge(wh.table("dim_couriers"), batch, ["courier_key"])
     hi = ods_couriers.agg(F.max("updated_ts")).first()[0]
-    return wh.write("dim_couriers", merged.select("id", "courier_key", "name"), last_ts=hi)
+    return wh.upsert("dim_couriers", scd1_changes(wh.table("dim_couriers"), batch, ["courier_key"]), ["courier_key"], [], last_ts=hi)
 
 
 # -- products (type 2 per restaurant version) ----------------------------------
@@ -132,6 +130,15 @@ def menu_items(docs: DataFrame) -> DataFrame:
     )
 
 
+def pass_ends_on(products: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
+    """End the products of restaurant versions that have ended since."""
+    ends = dim_restaurants.select(
+        F.col("restaurant_id").alias("restaurant_key"), F.col("active_from").alias("restaurant_from"), F.col("active_to").alias("__end")
+    )
+    joined = products.join(ends, ["restaurant_key", "restaurant_from"], "left")
+    return joined.withColumn("active_to", F.least("active_to", "__end")).select(*products.columns)
+
+
 def load_dim_products(wh: Warehouse, restaurant_docs: DataFrame, dim_restaurants: DataFrame) -> DataFrame | None:
     rows, hi = _window(wh, "dim_products", restaurant_docs)
     if hi is None and wh.has("dim_products"):
@@ -144,8 +151,9 @@ def load_dim_products(wh: Warehouse, restaurant_docs: DataFrame, dim_restaurants
         "update_ts",
         {"restaurant_key": "restaurant_id", "restaurant_from": "active_from", "restaurant_to": "active_to"},
     ).where(F.col("restaurant_key").isNotNull())
+    stored = wh.table("dim_products")
     merged = scd2_merge(
-        wh.table("dim_products"),
+        None if stored is None else pass_ends_on(stored, dim_restaurants),
         keyed,
         ["restaurant_key", "restaurant_from", "product_id"],
         ["product_name", "product_price"],
@@ -172,12 +180,26 @@ def order_rows(docs: DataFrame) -> DataFrame:
     )
 
 
+def orders_to_resolve(wh: Warehouse, refs: DataFrame, rows: DataFrame, dim_users: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
+    """The orders of new documents, and those that name a user or restaurant that is new or has changed since."""
+    users, restaurants = wh.table_as_read_by("dim_orders", "dim_users"), wh.table_as_read_by("dim_orders", "dim_restaurants")
+    if users is None or restaurants is None:
+        return refs
+    new_users = dim_users.select("user_id").subtract(users.select("user_id"))
+    versions = [d.select("restaurant_id", "active_from", "active_to") for d in (dim_restaurants, restaurants)]
+    moved = versions[0].subtract(versions[1]).unionByName(versions[1].subtract(versions[0])).select("restaurant_id")
+    keys = rows.select(F.col("object_id").alias("order_key"))
+    for changed, ref in ((new_users, "user_ref"), (moved, "restaurant_ref")):
+        keys = keys.unionByName(refs.join(changed.toDF(ref), ref, "left_semi").select("order_key"))
+    return refs.join(keys, "order_key", "left_semi")
+
+
 def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
-    """Merge new document versions, then look up every order's user and restaurant version.
+    """Merge new document versions, each with its user and restaurant version.
 
-    Users and restaurant versions can arrive after the orders that name them,
-    so that a key is never final.  ``dim_orders_refs`` keeps what an order's
-    newest document refers to, which spares reading old documents again.
+    Users and restaurant versions can arrive after the orders that name them.
+    ``dim_orders_refs`` keeps what an order's newest document refers to, so that
+    such orders, and only they, are looked up again without reading documents.
     """
     rows, hi = _window(wh, "dim_orders", order_docs)
     if hi is None and wh.unchanged("dim_orders"):
@@ -186,7 +208,8 @@ def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame,
     if hi is not None or refs is None:
         latest = latest_per_key(order_rows(rows), ["order_key"], ["update_ts", "object_value"])
         refs = wh.upsert("dim_orders_refs", latest, ["order_key"], ["update_ts", "object_value"])
-    with_user = lookup(refs, dim_users, [("user_ref", "user_id")], {"user_key": "user_id"})
+    todo = orders_to_resolve(wh, refs, rows, dim_users, dim_restaurants)
+    with_user = lookup(todo, dim_users, [("user_ref", "user_id")], {"user_key": "user_id"})
     with_rest = point_in_time_join(
         with_user,
         dim_restaurants,
@@ -195,9 +218,7 @@ def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame,
         {"restaurant_key": "restaurant_id", "restaurant_from": "active_from"},
     )
     batch = with_rest.select("order_key", "order_status", "user_key", "ts", "restaurant_key", "restaurant_from")
-    merged = scd1_merge(wh.table("dim_orders"), batch, ["order_key"])
-    cols = ["id", "order_key", "order_status", "user_key", "ts", "restaurant_key", "restaurant_from"]
-    return wh.write("dim_orders", merged.select(*cols), last_ts=hi)
+    return wh.upsert("dim_orders", scd1_changes(wh.table("dim_orders"), batch, ["order_key"]), ["order_key"], [], last_ts=hi)
 
 
 # -- sales fact ----------------------------------------------------------------
@@ -289,10 +310,18 @@ def resolve_deliveries(deliveries: DataFrame, dim_couriers: DataFrame, dim_order
     )
 
 
+def deliveries_to_resolve(wh: Warehouse, ods_deliveries: DataFrame) -> DataFrame:
+    """Typed deliveries that are new or have changed, and those whose courier or order was unknown so far."""
+    before, fact = wh.table_as_read_by("fact_delivery", "ods_deliveries"), wh.table("fact_delivery")
+    if before is None or fact is None:
+        return ods_deliveries
+    changed = ods_deliveries.subtract(before).select("delivery_id")
+    pending = fact.where(F.col("courier_key").isNull() | F.col("order_key").isNull()).select(F.col("delivery_key").alias("delivery_id"))
+    return ods_deliveries.join(changed.unionByName(pending), "delivery_id", "left_semi")
+
+
 def load_fact_delivery(wh: Warehouse, ods_deliveries: DataFrame, dim_couriers: DataFrame, dim_orders: DataFrame) -> DataFrame:
-    """Upsert all typed deliveries with their courier and order as known now."""
-    batch = resolve_deliveries(ods_deliveries, dim_couriers, dim_orders)
-    merged = scd1_merge(wh.table("fact_delivery"), batch, ["delivery_key"])
-    cols = ["id", "delivery_key", "courier_key", "order_key", "rate", "sum", "tip_sum"]
+    """Add new, changed and newly resolved deliveries, with their courier and order as known now."""
+    batch = resolve_deliveries(deliveries_to_resolve(wh, ods_deliveries), dim_couriers, dim_orders)
     hi = ods_deliveries.agg(F.max("updated_ts")).first()[0]
-    return wh.write("fact_delivery", merged.select(*cols), last_ts=hi)
+    return wh.upsert("fact_delivery", scd1_changes(wh.table("fact_delivery"), batch, ["delivery_key"]), ["delivery_key"], [], last_ts=hi)

@@ -102,7 +102,7 @@ class WarehousePipeline:
     def run_load(self, name: str) -> None:
         """Run one load, unless it would read the same tables as when its own was written."""
         read = {d: self.wh.commit(d) for d in DEPENDS_ON.get(name, ())}
-        self.wh.inputs[name] = ", ".join(f"{d} version {c.version if c else 0}" for d, c in read.items())
+        self.wh.inputs[name] = {d: c.version if c else 0 for d, c in read.items()}
         if name in DERIVED and self.wh.unchanged(name):
             return
         if name in staging.ID_SOURCES:

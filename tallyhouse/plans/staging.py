@@ -122,8 +122,8 @@ def stage_listing(wh: Warehouse, name: str, fetch: Fetch, **options) -> DataFram
     without changes is not written again; only its load time is saved.
     """
     found = read_listing(wh.spark, fetch, **options)
-    seen = found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("position", "body").cast("decimal(38,0)"))).first()
-    wh.inputs[name] = f"{seen[0]} records, digest {seen[1]}"
+    digest = F.xxhash64(F.sum(F.xxhash64("position", "body").cast("decimal(38,0)")))
+    wh.inputs[name] = found.agg(F.count(F.lit(1)).alias("records"), digest.alias("digest")).first().asDict()
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if wh.unchanged(name):
         return wh.confirm(name, loaded_at)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import astuple, dataclass, replace
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from tallyhouse.operators.dedup import latest_per_key
 
 COMMIT_SCHEMA = (
     "table_name string, version long, parts array<struct<version: long, rows: long>>, keys array<string>, newer_by array<string>, "
-    "last_id long, last_ts timestamp_ntz, inputs string, committed_at timestamp_ntz"
+    "last_id long, last_ts timestamp_ntz, inputs map<string, long>, committed_at timestamp_ntz"
 )
 
 
@@ -46,7 +47,7 @@ class Commit:
     newer_by: tuple[str, ...]
     last_id: int | None
     last_ts: dt.datetime | None
-    inputs: str | None
+    inputs: dict[str, int] | None
 
 
 def parts_to_keep(rows: list[int]) -> int:
@@ -74,16 +75,19 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._log = f"{self.root}/_commits"
         self._latest: dict[str, Commit] = self._read_log()
-        #: What each load reads in this pass; saved with its table.
-        self.inputs: dict[str, str] = {}
+        #: The versions of the tables that each load reads in this pass; saved with its own.
+        self.inputs: dict[str, dict[str, int]] = {}
 
-    def _read_log(self) -> dict[str, Commit]:
+    def _read_log(self, name: str | None = None, version: int | None = None) -> dict[str, Commit]:
+        """Every table's last commit, or that of one table's version."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise  # an unreadable log isn't an empty warehouse
             return {}
+        if name is not None:
+            log = log.where((F.col("table_name") == name) & (F.col("version") == version))
         latest = log.groupBy("table_name").agg(F.max_by(F.struct(*log.columns), F.struct("version", "committed_at")).alias("c")).select("c.*")
         return {
             r["table_name"]: Commit(
@@ -95,8 +99,18 @@ class Warehouse:
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
 
-    def _read(self, name: str, parts: tuple[tuple[int, int], ...]) -> DataFrame:
-        return self.spark.read.parquet(*[self._folder(name, version) for version, _ in parts])
+    def _rows(self, c: Commit, parts: tuple[tuple[int, int], ...], later: DataFrame | None = None) -> DataFrame:
+        """The rows of some parts of a table, and of a batch that follows them; of each key the one that counts."""
+        folders = [self._folder(c.table_name, version) for version, _ in parts]
+        if c.keys and not c.newer_by:  # the order of writing decides
+            rows = [self.spark.read.parquet(f).withColumn("_part", F.lit(i)) for i, f in enumerate(folders)]
+            later = later if later is None else later.withColumn("_part", F.lit(len(folders)))
+        else:
+            rows = [self.spark.read.parquet(*folders)]
+        together = reduce(DataFrame.unionByName, rows if later is None else [*rows, later])
+        if c.keys and (later is not None or len(parts) > 1):
+            together = newest(together, c.keys, c.newer_by or ["_part"])
+        return together.drop("_part")
 
     # -- reading -------------------------------------------------------
     def commit(self, name: str) -> Commit | None:
@@ -108,10 +122,16 @@ class Warehouse:
     def table(self, name: str) -> DataFrame | None:
         """The newest committed version of a table, or None before its first load."""
         c = self._latest.get(name)
-        if c is None:
+        return None if c is None else self._rows(c, c.parts)
+
+    def table_as_read_by(self, reader: str, name: str) -> DataFrame | None:
+        """The version of a table that ``reader`` was last made from; None if that isn't known."""
+        c = self._latest.get(reader)
+        version = (c.inputs or {}).get(name) if c else None
+        if not version:
             return None
-        rows = self._read(name, c.parts)
-        return newest(rows, c.keys, c.newer_by) if c.keys and len(c.parts) > 1 else rows
+        old = self._read_log(name, version)[name]
+        return self._rows(old, old.parts)
 
     def unchanged(self, name: str) -> bool:
         """Whether a table was written from the same inputs as this pass reads."""
@@ -163,22 +183,27 @@ class Warehouse:
         """Add or update the rows of ``df``, which has one row for each key.
 
         Of the rows with one key that the table has received, the greatest by
-        ``newer_by`` counts, in whatever order they came and how often.
+        ``newer_by`` counts, in whatever order they came and how often; without
+        such columns the last one written counts.  A batch without rows leaves
+        the table's version as it is.
         """
         prev = self._latest.get(name)
         parts = prev.parts if prev else ()
         kept = parts_to_keep([rows for _, rows in parts])
         if parts[kept:]:
-            df = self._read(name, parts[kept:]).unionByName(df)
-            df = newest(df, keys, newer_by) if keys else df
+            df = self._rows(replace(prev, keys=tuple(keys), newer_by=tuple(newer_by)), parts[kept:], df)
         return self._commit_part(name, df, parts[:kept], tuple(keys), tuple(newer_by), last_id, last_ts)
 
     def _commit_part(self, name, df, parts, keys, newer_by, last_id, last_ts) -> DataFrame:
         prev = self._latest.get(name)
         version = 1 if prev is None else prev.version + 1
         df.write.mode("overwrite").parquet(self._folder(name, version))
-        rows = self._read(name, ((version, 0),)).count()
-        self._append_commit(Commit(name, version, (*parts, (version, rows)), keys, newer_by, last_id, last_ts, self.inputs.get(name)))
+        rows = self.spark.read.parquet(self._folder(name, version)).count()
+        if rows or prev is None or parts != prev.parts:
+            parts = (*parts, (version, rows))
+        else:
+            version = prev.version
+        self._append_commit(Commit(name, version, parts, keys, newer_by, last_id, last_ts, self.inputs.get(name)))
         return self.table(name)
 
     def confirm(self, name: str, last_ts: dt.datetime) -> DataFrame:

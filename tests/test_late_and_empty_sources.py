@@ -31,6 +31,38 @@ def test_orders_find_users_and_restaurants_that_arrive_later(spark, sf001):
     assert _without_ids(twice.table("dim_orders")) == _without_ids(once.table("dim_orders")) != before
 
 
+def test_two_passes_equal_one_and_write_what_changed(spark, sf001):
+    src, cut = SourceTables(spark, sf001), dt.datetime(2023, 11, 1)
+    early = src
+    for name in ("user_docs", "restaurant_docs", "order_docs"):
+        early = early.with_table(name, src[name].where(F.col("update_ts") < F.lit(cut)))
+    early_deliveries = src["delivery_api"].where(F.crc32(J.text(J.parse("body"), "$.delivery_id")) % 5 > 0)
+    twice, once = Warehouse(spark, scratch_root(spark, "twice")), Warehouse(spark, scratch_root(spark, "once"))
+    tables = ["dim_users", "dim_restaurants", "dim_products", "dim_orders", "fact_delivery", "settlement_report", "courier_ledger"]
+    WarehousePipeline(twice, early.with_table("delivery_api", early_deliveries), cut).build(tables)
+    ids = {r.order_key: r.id for r in twice.table("dim_orders").collect()}
+    WarehousePipeline(twice, src, cut).build(tables)
+    WarehousePipeline(once, src, cut).build(tables)
+    for name in tables:
+        assert _without_ids(twice.table(name)) == _without_ids(once.table(name)), name
+    after = {r.order_key: r.id for r in twice.table("dim_orders").collect()}
+    assert ids.items() <= after.items() and len(set(after.values())) == len(after)
+    for name in ("dim_users", "dim_orders", "fact_delivery"):
+        first, second = twice.commit(name).parts
+        assert 0 < second[1] < first[1] / 2, name
+
+
+def test_products_end_with_their_restaurant_version(spark):
+    # a made-up restaurant that is renamed after its menu was loaded
+    docs = [("r1", dt.datetime(2022, m, 1), f'{{"_id": "r1", "name": "{n}", "menu": {menu}}}') for m, n, menu in ((2, "A", '[{"_id": "d1", "name": "Soup", "price": 3}]'), (5, "B", "[]"))]
+    schema = "object_id string, update_ts timestamp_ntz, object_value string"
+    wh = Warehouse(spark, scratch_root(spark, "renamed"))
+    for n in (1, 2):
+        seen = spark.createDataFrame(docs[:n], schema)
+        model.load_dim_products(wh, seen, model.load_dim_restaurants(wh, seen))
+    assert [r.active_to for r in wh.table("dim_products").collect()] == [dt.datetime(2022, 4, 30, 23, 59, 59, 999000)]
+
+
 def test_rename_with_a_repeated_run_time_reaches_couriers(spark):
     wh, run = Warehouse(spark, scratch_root(spark, "rename")), dt.datetime(2023, 1, 1)
     for name in ("Ann", "Anna"):
