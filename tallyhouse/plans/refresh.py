@@ -58,6 +58,28 @@ DEPENDS_ON = {
     "courier_ledger": ("fact_delivery", "dim_couriers", "dim_orders"),
 }
 
+# What identifies a row; the tables that aren't listed have no such columns.
+TABLE_KEYS = {
+    "stg_bonus_ranks": ["id"],
+    "stg_bonus_users": ["id"],
+    "stg_bonus_events": ["id"],
+    "stg_order_restaurants": ["object_id"],
+    "stg_order_users": ["object_id"],
+    "stg_order_orders": ["object_id"],
+    "ods_couriers": ["object_id"],
+    "ods_deliveries": ["delivery_id"],
+    "ods_restaurants": ["object_id"],
+    "dim_users": ["user_id"],
+    "dim_restaurants": ["restaurant_id", "active_from"],
+    "dim_timestamps": ["ts"],
+    "dim_couriers": ["courier_key"],
+    "dim_products": ["restaurant_key", "restaurant_from", "product_id", "active_from"],
+    "dim_orders": ["order_key"],
+    "fact_delivery": ["delivery_key"],
+    "settlement_report": ["restaurant_key", "restaurant_from", "settlement_date"],
+    "courier_ledger": ["courier_key", "settlement_year", "settlement_month"],
+}
+
 # Loads that read nothing but tables of the warehouse.
 DERIVED = {"ods_couriers", "ods_deliveries", "ods_restaurants", "dim_couriers", "fact_product_sales", "fact_delivery", "settlement_report", "courier_ledger"}
 

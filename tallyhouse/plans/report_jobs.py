@@ -6,6 +6,7 @@ Each job takes a Spark session and the folder of source tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallyhouse.plans.document_jobs import invalid_documents, latest_documents
 from tallyhouse.plans.jobs import new_pipeline
 from tallyhouse.plans.marts import CLOSED, FEE_RATE, settlement_by_restaurant
 from tallyhouse.plans.model import HISTORY_START, SECONDS_TS, bonus_lines
-from tallyhouse.plans.refresh import WarehousePipeline
+from tallyhouse.plans.refresh import LOAD_ORDER, TABLE_KEYS, WarehousePipeline
 from tallyhouse.plans.typed import split_deliveries, split_named
 from tallyhouse.session import read_table, settle
 
@@ -115,6 +116,48 @@ def late_dimension_repairs(spark: SparkSession, source_dir: str, known_before: d
     return both.where(~same).select("order_key", *[x for c in looked_up for x in (f"old_{c}", c)])
 
 
+def table_changes(before: DataFrame, after: DataFrame, keys: list[str] | None) -> DataFrame:
+    """One row: how many rows of a table were added, changed and removed.
+
+    Rows meet by ``keys``, nulls being equal.  Without keys whole rows are
+    compared, and each copy counts.  Surrogate ids and change stamps don't count.
+    """
+    cols = [c for c in before.columns if c in (keys or []) or c not in ("id", "updated_ts")]
+    others = F.struct(*[c for c in cols if c not in (keys or [])], F.lit(0))
+    old = F.col("__old")
+    both = before.select(*cols, F.lit(True).alias("__old")).unionByName(after.select(*cols, F.lit(False).alias("__old")))
+    rows = both.groupBy(*(keys or cols)).agg(
+        F.count_if(old).alias("n_old"), F.count_if(~old).alias("n_new"), F.max(F.when(old, others)).alias("was"), F.max(F.when(~old, others)).alias("is")
+    )
+    more = F.col("n_new") - F.col("n_old")
+    differ = (F.col("n_old") > 0) & (F.col("n_new") > 0) & ~F.col("was").eqNullSafe(F.col("is"))
+    counts = {"added": F.greatest(more, F.lit(0)), "changed": differ.cast("long"), "removed": F.greatest(-more, F.lit(0))}
+    return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in counts.items()])
+
+
+def refresh_changes(spark: SparkSession, source_dir: str, loaded_before: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
+    """What a refresh does to each table of a loaded warehouse when new order-system documents arrive.
+
+    The first pass sees the documents written before ``loaded_before``, the
+    second all of them.  Tables that the second pass didn't write aren't compared.
+    """
+    full = new_pipeline(spark, source_dir, "refresh_changes")
+    early = full.src
+    for name in ("restaurant_docs", "user_docs", "order_docs"):
+        early = early.with_table(name, full.src[name].where(F.col("update_ts") < ts_lit(loaded_before)))
+    WarehousePipeline(full.wh, early, full.run_ts).build()
+    before = {name: full.wh.commit(name) for name in LOAD_ORDER}
+    full.build()
+    found = []
+    for name in LOAD_ORDER:
+        if full.wh.commit(name).version == before[name].version:
+            counts = spark.range(1).select(*[F.lit(0).cast("long").alias(c) for c in ("added", "changed", "removed")])
+        else:
+            counts = table_changes(full.wh.as_of(before[name]), full.table(name), TABLE_KEYS.get(name))
+        found.append(counts.select(F.lit(name).alias("table_name"), "added", "changed", "removed"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def loyalty_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each loyalty member's closed orders, money paid, balance, rank and earned rank."""
     doc = J.parse(F.col("object_value"))

@@ -4,11 +4,11 @@ Parquet directories cannot be updated in place and a job must not overwrite
 the path it is reading, so every load writes a new part ``<root>/<table>/v<version>``
 and then appends one row to the commit log ``<root>/_commits/table_name=<table>``:
 the parts that make up the table, the load's cursor, and the versions of the
-tables it read.  A load that adds or updates rows writes just these.  Of rows
-with one key the newest counts, which readers find when a table has several
-parts.  Small parts are folded into the next write as soon as they have grown
-to half of the part before, so that a table of n rows has about log n parts and
-each row is rewritten about as often, whatever the size of the batches.
+tables it read.  A load that adds or updates rows writes just these.  Of updated
+rows with one key the newest counts, which readers find when a table has several
+parts.  Small parts of such tables are folded into the next write as soon as
+they exceed half of the part before, so that a table of n rows has about log n
+parts and each row is rewritten about as often, whatever the size of the batches.
 
 Each table has its own log folder, so loads of different tables can commit
 concurrently.  Readers follow the log to the newest committed version.  A crash
@@ -122,16 +122,17 @@ class Warehouse:
     def table(self, name: str) -> DataFrame | None:
         """The newest committed version of a table, or None before its first load."""
         c = self._latest.get(name)
-        return None if c is None else self._rows(c, c.parts)
+        return None if c is None else self.as_of(c)
+
+    def as_of(self, c: Commit) -> DataFrame:
+        """A table as it was committed."""
+        return self._rows(c, c.parts)
 
     def table_as_read_by(self, reader: str, name: str) -> DataFrame | None:
         """The version of a table that ``reader`` was last made from; None if that isn't known."""
         c = self._latest.get(reader)
         version = (c.inputs or {}).get(name) if c else None
-        if not version:
-            return None
-        old = self._read_log(name, version)[name]
-        return self._rows(old, old.parts)
+        return self.as_of(self._read_log(name, version)[name]) if version else None
 
     def unchanged(self, name: str) -> bool:
         """Whether a table was written from the same inputs as this pass reads."""
@@ -168,8 +169,9 @@ class Warehouse:
         return self._commit_part(name, df, (), (), (), last_id, last_ts)
 
     def append(self, name: str, df: DataFrame, last_id: int | None = None, last_ts: dt.datetime | None = None) -> DataFrame:
-        """Add rows that the table doesn't hold yet; writes grow with them, not with the table."""
-        return self.upsert(name, df, [], [], last_id, last_ts)
+        """Add rows that the table doesn't hold yet; they are written once, as a part of their own."""
+        prev = self._latest.get(name)
+        return self._commit_part(name, df, prev.parts if prev else (), (), (), last_id, last_ts)
 
     def upsert(
         self,

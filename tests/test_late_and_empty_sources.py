@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import json as J
-from tallyhouse.plans import model, typed
+from tallyhouse.plans import model, report_jobs, typed
 from tallyhouse.plans.document_jobs import literal_number
 from tallyhouse.plans.refresh import LOAD_ORDER, WarehousePipeline
 from tallyhouse.plans.store import Warehouse
@@ -52,6 +52,29 @@ def test_two_passes_equal_one_and_write_what_changed(spark, sf001):
         assert 0 < second[1] < first[1] / 2, name
 
 
+def test_changes_of_a_table_are_counted(spark):
+    schema = "id long, k string, v int, updated_ts int"
+    old = [(1, "a", 1, 0), (2, "b", None, 0), (3, None, 3, 0), (4, "d", 4, 0)]
+    new = [(9, "a", 1, 5), (2, "b", 2, 5), (3, None, None, 5), (5, "e", 4, 5), (6, "f", 4, 5)]
+    before, after = spark.createDataFrame(old, schema), spark.createDataFrame(new, schema)
+    assert tuple(report_jobs.table_changes(before, after, ["k"]).first()) == (2, 2, 1)
+    assert tuple(report_jobs.table_changes(before.union(before), before, None).first()) == (0, 0, 4)
+    assert tuple(report_jobs.table_changes(before.limit(0), before.limit(0), ["k"]).first()) == (0, 0, 0)
+
+
+def test_a_refresh_reports_what_it_changes(spark, sf001):
+    src, cut = SourceTables(spark, sf001), dt.datetime(2023, 7, 1)
+    found = {r.table_name: (r.added, r.changed, r.removed) for r in report_jobs.refresh_changes(spark, sf001, cut).collect()}
+    assert list(found) == list(LOAD_ORDER)
+    users = src["user_docs"].where(F.col("update_ts") > F.lit(dt.datetime(2022, 1, 1)))
+    early = {r[0] for r in users.where(F.col("update_ts") < F.lit(cut)).select("object_id").collect()}
+    late = {r[0] for r in users.where(F.col("update_ts") >= F.lit(cut)).select("object_id").collect()}
+    assert found["stg_order_users"] == (len(late - early), len(late & early), 0)
+    assert found["dim_users"][0] == len(late - early) and found["dim_users"][2] == 0
+    assert all(found[n] == (0, 0, 0) for n in LOAD_ORDER if n.startswith(("stg_bonus", "stg_delivery", "ods")))
+    assert found["fact_delivery"][0] == found["fact_delivery"][2] == 0 < found["fact_delivery"][1]
+
+
 def test_products_end_with_their_restaurant_version(spark):
     # a made-up restaurant that is renamed after its menu was loaded
     docs = [("r1", dt.datetime(2022, m, 1), f'{{"_id": "r1", "name": "{n}", "menu": {menu}}}') for m, n, menu in ((2, "A", '[{"_id": "d1", "name": "Soup", "price": 3}]'), (5, "B", "[]"))]
