@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans import delivery_jobs, document_jobs
+from tallyhouse.plans import delivery_jobs, document_jobs, jobs
 from tallyhouse.plans.staging import quarantine_documents, stage_by_id, stage_by_id_once, stage_documents
 from tallyhouse.plans.store import Warehouse
-from tallyhouse.session import scratch_root
+from tallyhouse.session import read_table, scratch_root
 
 AT = dt.datetime(2022, 5, 1, 10, 0, 0, 123456)
 
@@ -117,3 +117,15 @@ def test_bad_documents_are_quarantined_once(spark, folder):
         stage_documents(wh, "orders", rows, None)
         quarantine_documents(wh, "orders", "order_docs", rows)
         assert sorted((r.object_id, r.reason) for r in wh.table("orders_quarantine").collect()) == bad
+
+
+@pytest.mark.parametrize("name, job", [("courier_api", jobs.stg_delivery_couriers), ("restaurant_api", jobs.stg_delivery_restaurants), ("delivery_api", jobs.stg_delivery_deliveries)])
+def test_staged_listings_equal_the_export(spark, sf01, name, job):
+    want = [r.body for r in read_table(spark, sf01, name).orderBy("rec_no").collect()]
+    assert [tuple(r) for r in job(spark, sf01).orderBy("id").collect()] == list(enumerate(want, 1))
+
+
+def test_paginated_records_keep_their_number_and_page(spark, sf01):
+    want = read_table(spark, sf01, "delivery_api").orderBy("rec_no").collect()
+    found = delivery_jobs.extract_paginated(spark, sf01).orderBy("rec_no").collect()
+    assert [tuple(r) for r in found] == [(r.rec_no, i // 50, r.body) for i, r in enumerate(want)]
