@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 

@@ -14,9 +14,8 @@ import string
 from collections.abc import Iterable
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.fs
 import xxhash
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +112,7 @@ def path_of(url: Column) -> Column:
 def share_file(spark: SparkSession, label: str, data: bytes) -> str:
     """Write a file to the shared checkpoint folder and have Spark copy it to the executors; returns its name there."""
     where = scratch_root(spark, label)
-    files, path = pa.fs.FileSystem.from_uri(where) if ":" in where else (pa.fs.LocalFileSystem(), where)
+    files, path = FileSystem.from_uri(where) if ":" in where else (LocalFileSystem(), where)
     files.create_dir(posixpath.dirname(path))
     with files.open_output_stream(path) as out:
         out.write(data)
