@@ -200,7 +200,7 @@ class Warehouse:
         prev = self._latest.get(name)
         version = 1 if prev is None else prev.version + 1
         df.write.mode("overwrite").parquet(self._folder(name, version))
-        rows = self.spark.read.parquet(self._folder(name, version)).count()
+        rows = self.spark.read.schema(df.schema).parquet(self._folder(name, version)).count()
         if rows or prev is None or parts != prev.parts:
             parts = (*parts, (version, rows))
         else:

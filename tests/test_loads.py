@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.incremental import extract_by_timestamp
 from tallyhouse.operators.merge import scd1_merge, upsert
