@@ -1,17 +1,18 @@
 """Language of a text by cross-parsing entropy.
 
-For each language a suffix automaton of labelled text is built.  A text is cut
-greedily into the longest phrases that occur in a language's text; the
-language that needs the fewest phrases, each priced by the logarithm of the
-length of its text, wins.  Phrases end at word ends, so that a word's price is
-computed once and remembered.
+For each language a suffix automaton of labelled running text is built.  A text
+is cut greedily into the longest phrases that occur in a language's text,
+across words where they do; the language that needs the fewest phrases, each
+priced by the logarithm of the length of its text, wins.
+
+The automata are laid out as one table of transitions, in which the stretches
+of many texts take their steps together.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,21 +22,21 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common import map_batches
 
 UNKNOWN = "und"
-#: Words that a worker remembers between texts; it forgets all of them at this number.
-REMEMBERED_WORDS = 300_000
+#: Bytes of a text that are cut one after another; a phrase ends with its stretch at the latest.
+STRETCH = 256
 _BREAKS = bytes.maketrans((string.punctuation + string.digits).encode(), b" " * (len(string.punctuation) + 10))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words of a text, cut at ASCII punctuation, digits and white space."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_BREAKS).split()
+def running_text(text: str | None) -> bytes:
+    """A text in lower case with single spaces for ASCII punctuation, digits and white space."""
+    return b" ".join([b"", *(text or "").lower().encode("utf-8", "replace").translate(_BREAKS).split(), b""])
 
 
 class SuffixAutomaton:
-    """The smallest automaton that accepts every substring of a text."""
+    """The smallest automaton that accepts every substring of a text; state 0 is the empty one."""
 
-    def __init__(self, text: str):
-        self.next: list[dict[str, int]] = [{}]
+    def __init__(self, text: bytes):
+        self.next: list[dict[int, int]] = [{}]
         link, length, last = [-1], [0], 0
         for letter in text:
             state = len(length)
@@ -61,78 +62,81 @@ class SuffixAutomaton:
                     link[to] = link[state] = twin
             last = state
 
-    def phrases(self, text: str) -> int:
-        """How many longest matches, or letters that never occur, make up a text."""
-        count, state = 0, 0
-        for letter in text:
-            to = self.next[state].get(letter)
-            if to is None:
-                count += 1
-                to = self.next[0].get(letter)
-                if to is None:  # a phrase of its own
-                    count += state != 0
-                    to = 0
-                elif state == 0:
-                    count -= 1
-            state = to
-        return count + (state != 0)
-
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Reference text by language."""
 
-    texts: tuple[tuple[str, str], ...]
-
-
-def fit_languages(texts: dict[str, list[str]], words: int = 3000) -> LanguageModel:
-    """Reference texts from labelled ones: each language's commonest words, once each."""
-    found = []
-    for lang in sorted(texts):
-        counts = Counter(w for t in texts[lang] for w in set(words_of(t)))
-        top = sorted(counts, key=lambda w: (-counts[w], w))[:words]
-        if top:
-            found.append((lang, " " + " ".join(w.decode("utf-8", "replace") for w in top) + " "))
-    return LanguageModel(tuple(found))
-
-
-class Prices(dict):
-    """Row numbers by word in a table of phrase counts, one column a language, and of letters."""
-
-    def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.automata = [SuffixAutomaton(text) for _, text in model.texts]
-        self.bits = np.array([math.log2(len(text) + 1) for _, text in model.texts])
-        self.table = np.zeros((1 << 14, len(self.automata) + 1), dtype=np.int32)
-
-    def __missing__(self, word: bytes) -> int:
-        row = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        text = word.decode("utf-8", "replace")
-        framed = f" {text} "
-        self.table[row] = [*(a.phrases(framed) for a in self.automata), sum(map(str.isalpha, text))]
-        self[word] = row
-        return row
-
-    def of(self, text: str | None) -> np.ndarray:
-        """Phrases by language and, last, the letters of a text."""
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        words = words_of(text)
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.table[rows].sum(axis=0, dtype=np.int64)
-
-
-def labelled_texts(docs: DataFrame, per_language: int = 300) -> dict[str, list[str]]:
+    texts: tuple[tuple[str, bytes], ...]
+
+
+def fit_languages(texts: dict[str, list[str]]) -> LanguageModel:
+    """Each language's labelled texts, one after another, as its reference."""
+    joined = {lang: b"".join(map(running_text, texts[lang])) for lang in sorted(texts)}
+    return LanguageModel(tuple((lang, text) for lang, text in joined.items() if text.strip()))
+
+
+class PhraseCounter:
+    """How many longest matches, or bytes that never occur, make up a text, by reference.
+
+    All automata share one table with a row for each state and a column for
+    each byte.  A byte that a state can't follow begins a new phrase; the rows
+    where phrases begin come first, so that visits to them are the count.
+    """
+
+    def __init__(self, references: list[bytes]):
+        used = np.unique(np.frombuffer(b"".join(references), np.uint8))
+        self.width = width = len(used) + 2  # also bytes of no reference, and the end of a text
+        self.code = np.zeros(256, np.uint8 if width < 256 else np.uint16)
+        self.code[used] = np.arange(1, width - 1)
+        code = self.code.tolist()
+        self.first = len(references) * width
+        tables, row = [np.zeros((self.first, width), np.int32)], self.first
+        for number, reference in enumerate(references):
+            states = SuffixAutomaton(reference).next
+            fresh = number * width + np.arange(width)
+            table = np.tile(fresh.astype(np.int32), (len(states), 1))
+            size = [len(follow) for follow in states]
+            column = [code[letter] for follow in states for letter in follow]
+            table[np.repeat(np.arange(len(states)), size), column] = np.array([to for follow in states for to in follow.values()], np.int64) + row
+            start = np.where(table[0] >= row, table[0] - row, 0)
+            tables[0][fresh] = table[start]
+            tables[0][fresh[start == 0]] = fresh
+            table[0] = fresh  # a stretch begins with a phrase
+            tables.append(table)
+            row += len(states)
+        table = np.concatenate([*tables, np.full((1, width), row, np.int32)])
+        table[:, -1] = row  # nothing follows the end
+        self.table = (table * np.int64(width)).ravel().astype(np.int32 if table.size < 2**31 else np.int64)
+        self.starts = (np.cumsum([len(t) for t in tables])[:-1] * width).astype(self.table.dtype)
+
+    def __call__(self, texts: list[bytes]) -> np.ndarray:
+        """A row for each text, a column for each reference."""
+        stretches = np.array([-(-len(t) // STRETCH) for t in texts], np.int64)
+        letters = np.full((stretches.sum(), STRETCH), self.width - 1, self.code.dtype)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        place = np.repeat((np.cumsum(stretches) - stretches) * STRETCH - (np.cumsum(sizes) - sizes), sizes)
+        letters.ravel()[place + np.arange(len(place))] = self.code[np.frombuffer(b"".join(texts), np.uint8)]
+        letters = np.ascontiguousarray(letters.T)
+        state = np.repeat(self.starts[:, None], letters.shape[1], axis=1)
+        count = np.zeros(state.shape, np.int64)
+        for step in letters:
+            state = self.table[state + step]
+            count += state < self.first * self.width
+        owner = np.repeat(np.arange(len(texts)), stretches)
+        return np.stack([np.bincount(owner, c, len(texts)) for c in count], axis=1) if len(count) else np.zeros((len(texts), 0))
+
+
+def labelled_texts(docs: DataFrame, per_language: int = 20, longest: int = 10_000) -> dict[str, list[str]]:
     """At most ``per_language`` texts of each language in ``docs`` (doc_id, text, lang).
 
-    One document stands for each of so many hash buckets of a language; ids
-    are drawn first and only the drawn texts are then read.
+    One document stands for each of so many hash buckets of a language, one of
+    more than ``longest`` bytes only if the bucket has no other.  Ids are drawn
+    first and only the drawn texts are then read.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     mixed = F.xxhash64("doc_id")
-    drawn = usable.groupBy("lang", F.pmod(mixed, F.lit(per_language)).alias("part")).agg(F.min_by("doc_id", mixed).alias("doc_id"))
+    drawn = usable.groupBy("lang", F.pmod(mixed, F.lit(per_language)).alias("part")).agg(F.min_by("doc_id", F.struct(F.octet_length("text") > longest, mixed)).alias("doc_id"))
     ids = {(r.doc_id, r.lang) for r in drawn.collect()}
     if not ids:
         return {}
@@ -150,24 +154,21 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text if the model knows no language.  The score is the runner-up's
     share of both prices: 0.5 for a tie, more for a clearer win.
     """
-    names = [lang for lang, _ in model.texts]
+    names = np.array([lang for lang, _ in model.texts], dtype=object)
+    bits = np.array([math.log2(len(text) + 1) for _, text in model.texts])
 
     def start():
-        prices = Prices(model)
+        phrases = PhraseCounter([text for _, text in model.texts])
 
         def work(batch):
-            langs, scores = [], []
-            for text in batch.column("text").to_pylist():
-                *counts, letters = prices.of(text)
-                if not letters or not names:
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                cost = np.array(counts) * prices.bits
-                first = int(np.argmin(cost))
-                rest = np.delete(cost, first)
-                langs.append(names[first])
-                scores.append(float(rest.min() / (rest.min() + cost[first])) if len(rest) else 1.0)
+            texts = batch.column("text").to_pylist()
+            known = np.array([bool(len(names)) and any(map(str.isalpha, t or "")) for t in texts])
+            langs, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+            if known.any():
+                price = phrases([running_text(t) for t, k in zip(texts, known) if k]) * bits
+                langs[known] = names[price.argmin(axis=1)]
+                price.sort(axis=1)
+                scores[known] = price[:, 1] / (price[:, 0] + price[:, 1]) if len(names) > 1 else 1.0
             return {"doc_id": batch.column("doc_id"), "lang_pred": langs, "score": scores}
 
         return work

@@ -1,7 +1,8 @@
 """Toxic text found by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A window (one word between two marks) is compressed with either.  Words that
+A window (one word between two marks, or five neighbouring characters of a run
+too long to be a word) is compressed with either.  Windows that
 the toxic dictionary shortens to a single match while the ordinary one can't
 are hits; how short and how far apart the two lengths must be is calibrated on
 the labelled examples, and so is the probability that goes with a number of
@@ -31,18 +32,25 @@ LEAD = "0123456789abcdef".encode("utf-16-le")
 PUNCTUATION = string.punctuation.encode()
 #: Words that a worker remembers between texts; it forgets all of them at this number.
 REMEMBERED_WORDS = 300_000
-#: Words beyond this length are compared by their first and last bytes.
-LONGEST_WINDOW = 64
+#: Longer runs without a space (bytes), as in Chinese or Thai text, are read through a sliding window.
+LONGEST_WORD = 64
+SLIDING = 5
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-case words of a text without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split()
+    """Lower-case words of a text without ASCII punctuation; overlong ones as every few neighbouring characters."""
+    words = (text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [window for word in words for window in ([word] if len(word) <= LONGEST_WORD else _slide(word.decode("utf-8", "replace")))]
+
+
+def _slide(run: str) -> list[bytes]:
+    """Every window of a run, so ordered that neighbours in the list don't overlap in the run."""
+    return [run[i : i + SLIDING].encode() for first in range(SLIDING) for i in range(first, len(run) - SLIDING + 1, SLIDING)]
 
 
 def _framed(word: bytes) -> bytes:
-    if len(word) > LONGEST_WINDOW:
-        word = word[: LONGEST_WINDOW // 2] + word[-LONGEST_WINDOW // 2 :]
     return f"<{word.decode('utf-8', 'replace')}>".encode("utf-16-le")
 
 
@@ -100,7 +108,7 @@ def _contexts(texts: list[str]) -> tuple[Counter, int]:
     return Counter(word for _, word in pairs), max(1, len(pairs))
 
 
-def train_dictionaries(toxic: list[str], ordinary: list[str], words: int = 4000) -> tuple[bytes, bytes]:
+def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Raw zstandard dictionaries of the words typical of toxic and of ordinary text.
 
     A word enters the toxic dictionary if it is at least eight times as common
@@ -119,7 +127,7 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], words: int = 4000)
         return 2 * ratio >= 24
 
     chosen = {w for w, c in seen.items() if c > 2 and typical(w, c)}
-    order = lambda counts, kept: sorted(kept, key=lambda w: (counts[w], w))[-words:]
+    order = lambda counts, kept: sorted(kept, key=lambda w: (counts[w], w))
     join = lambda kept: b"".join(map(_framed, kept))
     return join(order(seen, chosen)), join(order(usual, [w for w, c in usual.items() if c > 2 and w not in chosen]))
 

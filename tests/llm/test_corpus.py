@@ -205,6 +205,10 @@ def test_toxicity_on_held_out_texts(spark, docs):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(held, model).collect()}
     assert sum((scores[i] >= 0.7) == bool(labels[i]) for i in scores) >= 0.97 * len(scores)
     assert toxicity.without_toxic(docs, model).columns == docs.columns
+    run = lambda bad: "".join(words(rng, 60).split()) + "zorkhead" * bad + "".join(words(rng, 60).split())  # made-up text without spaces
+    runs = [run(y) for y in labels]
+    scores = toxicity._scorer(toxicity.fit_toxicity(runs[:400], labels[:400]))(runs[400:])
+    assert np.mean((scores >= 0.7) == np.array(labels[400:], bool)) >= 0.97
     assert all(0 <= r.score < 0.7 for r in toxicity.score_toxicity(docs.where("text is null or text = ''"), toxicity.fit_toxicity([], [])).collect())
 
 
@@ -230,16 +234,19 @@ def test_language_by_cross_parsing(spark):
     assert all(found[i].lang_pred == k and 0 <= found[i].score <= 1 for i, _, k in made)
 
 
-def test_automaton_cuts_longest_phrases():
+def test_phrases_equal_brute_force():
     rng = random.Random(4)
-    reference = "".join(rng.choices("abc", k=60))
-    automaton = language.SuffixAutomaton(reference)
-    for _ in range(200):
-        text, count, at = "".join(rng.choices("abcd", k=rng.randint(0, 15))), 0, 0
-        while at < len(text):
-            size = next((k for k in range(len(text) - at, 0, -1) if text[at : at + k] in reference), 1)
-            count, at = count + 1, at + size
-        assert automaton.phrases(text) == count
+    references = ["".join(rng.choices(letters, k=60)).encode() for letters in ("abc", "abd", "c")]
+    texts = ["".join(rng.choices("abcde", k=rng.randint(0, 40))).encode() for _ in range(200)] + [references[0] * 9]
+    found = language.PhraseCounter(references)(texts)
+    for text, row in zip(texts, found):
+        for reference, phrases in zip(references, row):
+            count, at = 0, 0
+            while at < len(text):
+                end = min(len(text), (at // language.STRETCH + 1) * language.STRETCH)
+                size = next((k for k in range(end - at, 0, -1) if text[at : at + k] in reference), 1)
+                count, at = count + 1, at + size
+            assert phrases == count
 
 
 def test_sketches_recover_differences():
