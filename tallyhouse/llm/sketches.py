@@ -25,7 +25,11 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def paragraphs(text: str | None) -> list[str]:
-    """Sentences and lines of a text; overlong ones are cut before words with ``a``, or else evenly."""
+    """Sentences and lines of a text; overlong ones are cut before words with ``a``, or else evenly.
+
+    The first one is also listed by its neighbouring letters, so that
+    texts of a single paragraph have parts that survive an edit.
+    """
     units = []
     for unit in (text or "").replace("\n", ". ").split(". "):
         if len(unit) <= LONGEST:
@@ -33,7 +37,14 @@ def paragraphs(text: str | None) -> list[str]:
             continue
         for part in unit.split(" a"):
             units += [part[i : i + LONGEST] for i in range(0, len(part), LONGEST)] if len(part) > LONGEST else [part]
-    return [u for u in units if u]
+    units = [u for u in units if u]
+    return units + _pairs(units[0]) if units else units
+
+
+def _pairs(unit: str) -> list[str]:
+    """The neighbouring pieces of a paragraph by twos; a piece is two characters of a word."""
+    pieces = [word[i : i + 2] for word in unit.split() for i in range(0, len(word), 2)]
+    return [f"{a} {b}" for a, b in zip(pieces, pieces[1:])]
 
 
 def _mixed(keys: np.ndarray, salt: int) -> np.ndarray:

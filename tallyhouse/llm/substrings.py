@@ -46,15 +46,30 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def by_bucket(keys: np.ndarray, buckets: int) -> dict[int, np.ndarray]:
+    """The places of the keys that belong to each bucket, in order; empty buckets are left out."""
+    if not len(keys):
+        return {}
+    bucket = keys % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    heads = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+    return dict(zip(bucket[heads].tolist(), np.split(order, heads[1:])))
+
+
 class Block:
-    """The texts of some documents in one array, by ascending id; null ids come last."""
+    """The texts of some documents in one array, by ascending id and text; null ids come last.
+
+    Rows arrive in any order, and in another one when a lost task is repeated;
+    the order here depends on their content alone.
+    """
 
     def __init__(self, table: pa.Table, length: int):
         ids = table.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
-        self.order = np.argsort(ids, kind="stable")
+        texts = [(t or "").encode("utf-8", "replace") for t in table.column("text").to_pylist()]
+        self.order = np.array(sorted(range(len(texts)), key=list(zip(ids.tolist(), texts)).__getitem__), np.int64)
         self.ids = ids[self.order]
-        texts = table.column("text").to_pylist()
-        parts = [(texts[i] or "").encode("utf-8", "replace") for i in self.order.tolist()]
+        parts = [texts[i] for i in self.order.tolist()]
         self.ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
         self.starts = np.r_[0, self.ends[:-1]].astype(np.int64)
         self.raw = b"".join(parts)
@@ -139,9 +154,9 @@ class Block:
         Also these texts, and the number of the first stretch with each.
         """
         keys, several = self.distinct_keys()
-        bucket = keys % np.uint64(buckets)
+        places = by_bucket(keys, buckets)
         for b, bits in replies.items():
-            own = np.flatnonzero(bucket == b)
+            own = places[b]
             several[own] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own)).astype(bool)
         chosen = np.flatnonzero(np.isin(self.key, keys[several]))
         self.place, self.run, self.key, self.doc = self.place[chosen], self.run[chosen], self.key[chosen], self.doc[chosen]
@@ -223,11 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         block = table.column("block")[0].as_py()
         made = Block(table, length)
         keys, variants = made.distinct_keys()[0], made.variants()
-        bucket = keys % np.uint64(blocks)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(blocks + 1, dtype=np.uint64))
-        parts = ((b, order[cuts[b] : cuts[b + 1]]) for b in range(blocks) if cuts[b] < cuts[b + 1])
-        return arrow_table(reply, [(block, 0, b, keys[own].tobytes() + variants[own].tobytes()) for b, own in parts])
+        return arrow_table(reply, [(block, 0, b, keys[own].tobytes() + variants[own].tobytes()) for b, own in by_bucket(keys, blocks).items()])
 
     def several(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -252,10 +263,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         block = Block(table, length)
         _, texts, first = block.shared(_replies(replies, 1), _crowded(replies), blocks)
         keys, ids = block.key[first], block.ids[block.doc[first]]
-        bucket = keys % np.uint64(blocks)
         rows = []
-        for b in np.unique(bucket).tolist():
-            own = np.flatnonzero(bucket == b)
+        for b, own in by_bucket(keys, blocks).items():
             parts = [texts[i] for i in own.tolist()]
             sizes = np.array([len(p) for p in parts], np.int32)
             rows.append((table.column("block")[0].as_py(), b, keys[own].tobytes(), ids[own].tobytes(), sizes.tobytes(), b"".join(parts)))
@@ -282,9 +291,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, carry: tuple[str, ...]
         block = Block(table, length)
         text, texts, first = block.shared(_replies(replies, 1), _crowded(replies), blocks)
         masks = np.zeros(len(texts), np.uint64)
-        bucket = block.key[first] % np.uint64(blocks)
+        places = by_bucket(block.key[first], blocks)
         for b, data in _replies(replies, 2).items():
-            masks[bucket == b] = np.frombuffer(data, np.uint64)
+            masks[places[b]] = np.frombuffer(data, np.uint64)
         later = block.ids[block.doc] > block.ids[block.doc[first[text]]]
         mask = np.where(later, np.uint64(0xFFFFFFFFFFFFFFFF), masks[text])
         edges = np.zeros(len(block.bytes) + 1, np.int32)

@@ -73,6 +73,21 @@ def test_a_common_passage_is_dealt_to_many_buckets():
     assert load.max() < 1.5 * load.mean()
 
 
+def test_blocks_do_not_depend_on_the_order_of_rows():
+    rng = random.Random(14)
+    texts = [words(rng, 40) for _ in range(6)] + [None, ""]
+    one, two = (substrings.Block(pa.table({"doc_id": pa.array([3, 3, None, 3, None, 1, 3, 1]).take(pa.array(o)), "text": pa.array(texts).take(pa.array(o))}), 50) for o in (range(8), [5, 7, 2, 0, 4, 6, 3, 1]))
+    assert one.raw == two.raw and one.ids.tolist() == two.ids.tolist() and one.key.tolist() == two.key.tolist()
+
+
+def test_keys_by_bucket():
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
+    for buckets in (1, 7, 4000):
+        found = substrings.by_bucket(keys, buckets)
+        assert {b: own.tolist() for b, own in found.items()} == {b: np.flatnonzero(keys % np.uint64(buckets) == b).tolist() for b in set((keys % np.uint64(buckets)).tolist())}
+    assert substrings.by_bucket(keys[:0], 5) == {}
+
+
 def test_suffix_classes_equal_brute_force():
     rng = np.random.default_rng(3)
     text = rng.integers(97, 99, 4000).astype(np.uint8)
@@ -254,11 +269,16 @@ def test_sketches_recover_differences():
     sentences = [words(rng, 5) for _ in range(900)]
     one = [". ".join(sentences[:n]) for n in (1, 30, 600)] + ["", None]
     two = [". ".join(sentences[5:n]) for n in (9, 35, 900)] + ["", "x"]
-    differ = [len(Counter(sketches.paragraphs(a)) - Counter(sketches.paragraphs(b))) + len(Counter(sketches.paragraphs(b)) - Counter(sketches.paragraphs(a))) for a, b in zip(one, two)]
+    units = [(Counter(sketches.paragraphs(a)), Counter(sketches.paragraphs(b))) for a, b in zip(one, two)]
+    differ = [(a - b).total() + (b - a).total() for a, b in units]
     a, b = sketches.Digests(one), sketches.Digests(two)
     assert sketches.differences(a, b).tolist() == differ
     assert sketches.likeness(a, a).tolist() == [1.0] * 5 and sketches.likeness(a, b)[4] == 0
     assert sketches.fingerprints(a) == sketches.fingerprints(sketches.Digests(one))
+    short = [words(rng, n) for n in (3, 6, 12, 40)] + ["".join(words(rng, 9).split())]
+    edited = [t[: len(t) - len(t) // 3] + words(rng, 40)[: len(t) // 3] for t in short]
+    own, new, other = map(sketches.Digests, (short, edited, short[1:] + short[:1]))
+    assert (sketches.likeness(own, new) > sketches.likeness(own, other)).all()
 
 
 def test_token_counts_follow_edits():
