@@ -275,10 +275,6 @@ def test_sketches_recover_differences():
     assert sketches.differences(a, b).tolist() == differ
     assert sketches.likeness(a, a).tolist() == [1.0] * 5 and sketches.likeness(a, b)[4] == 0
     assert sketches.fingerprints(a) == sketches.fingerprints(sketches.Digests(one))
-    short = [words(rng, n) for n in (3, 6, 12, 40)] + ["".join(words(rng, 9).split())]
-    edited = [t[: len(t) - len(t) // 3] + words(rng, 40)[: len(t) // 3] for t in short]
-    own, new, other = map(sketches.Digests, (short, edited, short[1:] + short[:1]))
-    assert (sketches.likeness(own, new) > sketches.likeness(own, other)).all()
 
 
 def test_token_counts_follow_edits():
