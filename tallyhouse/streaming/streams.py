@@ -32,14 +32,14 @@ from tallyhouse.sources.tables import SourceTables
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, max_files: int | None = None, pattern: str | None = None
 ) -> DataFrame:
-    """A source table read as a stream of the Parquet files in ``source_dir``
-    whose names match ``pattern`` (default ``<name>.parquet``)."""
-    pattern = pattern or f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A source table read as a stream of the Parquet files that make it up:
+    ``<name>.parquet``, a file or a folder of files, or what matches ``pattern``."""
+    # The braces make the name a pattern, as a stream takes a plain path for a folder.
+    path = f"{source_dir.rstrip('/')}/{pattern or f'{{{name}.parquet}}'}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def merge_documents(wh: Warehouse, name: str, batch: DataFrame) -> None:

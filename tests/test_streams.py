@@ -4,6 +4,7 @@ import os
 import random
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallyhouse.plans import jobs
@@ -56,3 +57,16 @@ def test_documents_any_order(spark, sf001):
     # the staged table only keeps versions after the start of history
     got = got.where("update_ts > timestamp_ntz'2022-01-01 00:00:00'")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_a_table_can_be_a_file_or_a_folder(spark):
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    table = pa.table({"id": [1, 2, 3]})
+    pq.write_table(table, os.path.join(source, "one.parquet"))
+    os.mkdir(os.path.join(source, "many.parquet"))
+    for i in range(3):
+        pq.write_table(table.slice(i, 1), os.path.join(source, "many.parquet", f"part-{i}.parquet"))
+    for name in ("one", "many"):
+        root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"{os.path.basename(source)}-{name}")
+        rows = run_stream(spark, stream_table(spark, source, name), Warehouse(spark, root), name, lambda wh, n, batch: wh.append(n, batch))
+        assert sorted(r["id"] for r in rows.collect()) == [1, 2, 3]
