@@ -4,7 +4,8 @@ None of them forces a broadcast: dimension and fact sizes both grow with the
 data, so the physical strategy is left to adaptive execution, which switches to
 a broadcast only when the measured side is under the broadcast threshold and
 splits skewed partitions of a sort-merge join (one courier or restaurant can
-own a large share of the rows).
+own a large share of the rows).  Rows parsed from JSON are the exception: see
+``table_sized``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def table_sized(df: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that both sides are shuffled.
+
+    Spark takes a parsed JSON value for 2 kB.  It expects the rows made from its
+    fields to be a small part of that, and would collect millions of them on the
+    driver to broadcast them.
+    """
+    return df.hint("merge")
+
+
 def lookup(df: DataFrame, dim: DataFrame, on: list[tuple[str, str]], take: dict[str, str]) -> DataFrame:
     """Left join ``df`` to ``dim`` on ``(df_col, dim_col)`` pairs; a miss gives NULLs.
 
@@ -45,7 +56,7 @@ def point_in_time_join(
         *[F.col(src).alias(out) for out, src in take.items()],
     )
     cond = [df[left_key] == v["__vk"], v["__vf"] <= df[at], df[at] < v["__vt"]]
-    return df.join(v, cond, "left").drop("__vk", "__vf", "__vt")
+    return table_sized(df).join(v, cond, "left").drop("__vk", "__vf", "__vt")
 
 
 def any_null(cols: list[str]) -> Column:

@@ -13,6 +13,7 @@ from tallyhouse.functions import json as J
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.joins import point_in_time_join as as_of_join
+from tallyhouse.operators.joins import table_sized
 from tallyhouse.operators.merge import scd1_merge as type1_merge
 from tallyhouse.operators.merge import snapshot_merge as merge_snapshot
 from tallyhouse.operators.merge import upsert as upsert_rows
@@ -82,7 +83,7 @@ def composite_left_join(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = order_lines(latest_documents(read_table(spark, source_dir, "order_docs")))
     bonus = bonus_lines(read_table(spark, source_dir, "bonus_outbox"))
     cond = (lines["order_key"] == bonus["order_id"]) & (lines["item_id"] == bonus["product_id"])
-    return lines.join(bonus, cond, "left").select("order_key", "item_id", "quantity", "bonus_payment", "bonus_grant")
+    return lines.join(table_sized(bonus), cond, "left").select("order_key", "item_id", "quantity", "bonus_payment", "bonus_grant")
 
 
 def point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tallyhouse.plans import document_jobs, marts, model
+from tallyhouse.plans import document_jobs, marts, merge_jobs, model
 from tallyhouse.plans.refresh import WarehousePipeline
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.sources.tables import SourceTables
@@ -49,3 +49,7 @@ def test_cursor_filters_reach_the_scan(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(update_ts), LessThanOrEqual(update_ts" in plan
     assert "GreaterThan(update_ts" in plan
+
+
+def test_bonus_lines_are_not_broadcast(spark, sf001):
+    assert "Broadcast" not in _plan(merge_jobs.composite_left_join(spark, sf001))
