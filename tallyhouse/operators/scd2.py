@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.joins import table_sized
 from tallyhouse.operators.keys import max_id, number_rows
 from tallyhouse.session import materialize
 
@@ -79,9 +80,9 @@ def scd2_merge(
     hist = history.select(id_col, *key_cols, *tracked, from_col, to_col)
     gap_expr = F.expr(gap)
 
-    touched = ch.select(*key_cols).distinct()
+    touched = table_sized(ch.select(*key_cols).distinct())
     new_keys = touched.join(hist.select(*key_cols), key_cols, "left_anti")
-    first = first_per_key(ch.join(new_keys, key_cols, "left_semi"), key_cols, order)
+    first = first_per_key(ch.join(table_sized(new_keys), key_cols, "left_semi"), key_cols, order)
     virtual = first.select(
         F.lit(None).cast("long").alias(id_col), *key_cols, *tracked, F.col("__start").alias(from_col), F.col("__end").alias(to_col)
     )
@@ -146,7 +147,7 @@ def scd2_merge(
     # 4. rebuild the touched keys' versions and close intervals with lead.
     e = edits.select(*[F.col(k).alias(f"__ek{i}") for i, k in enumerate(key_cols)], "__e_from", "__e")
     cond = [F.col(k) == F.col(f"__ek{i}") for i, k in enumerate(key_cols)] + [F.col(from_col) == F.col("__e_from")]
-    edited = versions.join(e, cond, "left").select(
+    edited = versions.join(table_sized(e), cond, "left").select(
         F.col(id_col),
         *key_cols,
         *[F.when(F.col("__e_from").isNotNull(), F.col(f"__e.{c}")).otherwise(F.col(c)).alias(c) for c in tracked],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import casts as C
@@ -19,7 +19,7 @@ from tallyhouse.functions.calendar import parts, ts_lit
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.incremental import incremental_window
-from tallyhouse.operators.joins import lookup, point_in_time_join
+from tallyhouse.operators.joins import lookup, point_in_time_join, table_sized
 from tallyhouse.operators.keys import max_id, number_rows
 from tallyhouse.operators.merge import scd1_changes
 from tallyhouse.operators.scd2 import scd2_merge
@@ -115,14 +115,19 @@ def load_dim_couriers(wh: Warehouse, ods_couriers: DataFrame) -> DataFrame:
 
 # -- products (type 2 per restaurant version) ----------------------------------
 def menu_items(docs: DataFrame) -> DataFrame:
-    """One row per menu element: dish id, name and price (number or quoted number)."""
+    """One row per menu element: dish id, name and price (number or quoted number).
+
+    ``doc_no`` orders a restaurant's documents of one instant by their text, so
+    that the text itself isn't repeated with every dish.
+    """
     doc = J.parse(F.col("object_value"))
-    exploded = docs.select("object_id", "update_ts", "object_value", F.posexplode(J.array(doc, "$.menu")).alias("pos", "item"))
+    docs = docs.withColumn("doc_no", F.dense_rank().over(Window.partitionBy("object_id", "update_ts").orderBy("object_value")))
+    exploded = docs.select("object_id", "update_ts", "doc_no", F.posexplode(J.array(doc, "$.menu")).alias("pos", "item"))
     price, _ = C.decimal_value(F.col("item"), "$.price", 14, 2)
     return exploded.select(
         "object_id",
         "update_ts",
-        "object_value",
+        "doc_no",
         "pos",
         J.text(F.col("item"), "$._id").alias("product_id"),
         J.text(F.col("item"), "$.name").alias("product_name"),
@@ -158,7 +163,7 @@ def load_dim_products(wh: Warehouse, restaurant_docs: DataFrame, dim_restaurants
         ["restaurant_key", "restaurant_from", "product_id"],
         ["product_name", "product_price"],
         "update_ts",
-        ["object_value", "pos"],
+        ["doc_no", "pos"],
         F.col("restaurant_from"),
         F.col("restaurant_to"),
     )

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from tallyhouse.operators.joins import point_in_time_join
 from tallyhouse.plans import document_jobs, marts, merge_jobs, model
 from tallyhouse.plans.refresh import WarehousePipeline
 from tallyhouse.plans.store import Warehouse
@@ -53,3 +54,9 @@ def test_cursor_filters_reach_the_scan(spark, sf001):
 
 def test_bonus_lines_are_not_broadcast(spark, sf001):
     assert "Broadcast" not in _plan(merge_jobs.composite_left_join(spark, sf001))
+
+
+def test_menu_items_are_not_broadcast(pipeline):
+    items = model.menu_items(pipeline.src["restaurant_docs"])
+    versions = point_in_time_join(items, pipeline.table("dim_restaurants"), ("object_id", "restaurant_id"), "update_ts", {"restaurant_key": "restaurant_id"})
+    assert "Broadcast" not in _plan(versions.where("restaurant_key is not null"))
