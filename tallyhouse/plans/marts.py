@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import MONEY, dec, money
 from tallyhouse.functions.payout import DEFAULT_TIERS, Tier, tier_index, tier_pay
 from tallyhouse.operators.constraints import duplicate_keys, enforce, missing_references, row_violations
-from tallyhouse.operators.joins import any_null, exact_mean
+from tallyhouse.operators.joins import any_null, exact_mean, table_sized
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.session import materialize
 
@@ -27,7 +27,7 @@ def settlement_input(sales: DataFrame, dim_orders: DataFrame, dim_restaurants: D
     closed = dim_orders.where(F.col("order_status") == F.lit(CLOSED)).select(
         "order_key", "ts", "restaurant_key", "restaurant_from"
     )
-    lines = sales.join(closed, "order_key", "inner")
+    lines = sales.join(table_sized(closed), "order_key", "inner")
     names = dim_restaurants.select(
         F.col("restaurant_id").alias("__rid"), F.col("active_from").alias("__rfrom"), "restaurant_name"
     )

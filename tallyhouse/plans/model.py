@@ -263,13 +263,13 @@ def build_product_sales(
     staged_orders: DataFrame, dim_orders: DataFrame, staged_events: DataFrame, dim_products: DataFrame
 ) -> DataFrame:
     """The sales fact, rebuilt in full: one row per order line (per bonus match)."""
-    docs = staged_orders.join(dim_orders.select(F.col("order_key").alias("object_id")), "object_id", "left_semi")
+    docs = staged_orders.join(table_sized(dim_orders.select(F.col("order_key").alias("object_id"))), "object_id", "left_semi")
     lines = order_lines(docs)
     orders = dim_orders.select("order_key", "restaurant_key", "restaurant_from")
-    lines = lines.join(orders, "order_key", "left")
+    lines = lines.join(table_sized(orders), "order_key", "left")
     bonus = bonus_lines(staged_events)
     with_bonus = lines.join(
-        bonus, (lines["order_key"] == bonus["order_id"]) & (lines["item_id"] == bonus["product_id"]), "left"
+        table_sized(bonus), (lines["order_key"] == bonus["order_id"]) & (lines["item_id"] == bonus["product_id"]), "left"
     )
     products = dim_products.select(
         F.col("restaurant_key").alias("__rk"),
@@ -285,7 +285,7 @@ def build_product_sales(
         products["product_from"] <= with_bonus["update_ts"],
         with_bonus["update_ts"] < products["__pto"],
     ]
-    joined = with_bonus.join(products, cond, "left")
+    joined = with_bonus.join(table_sized(products), cond, "left")
     zero = F.lit(0).cast(MONEY)
     return joined.select(
         "order_key",

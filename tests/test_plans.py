@@ -60,3 +60,9 @@ def test_menu_items_are_not_broadcast(pipeline):
     items = model.menu_items(pipeline.src["restaurant_docs"])
     versions = point_in_time_join(items, pipeline.table("dim_restaurants"), ("object_id", "restaurant_id"), "update_ts", {"restaurant_key": "restaurant_id"})
     assert "Broadcast" not in _plan(versions.where("restaurant_key is not null"))
+
+
+def test_sales_lines_meet_orders_bonuses_and_products_by_shuffle(pipeline):
+    t = pipeline.table
+    sales = model.build_product_sales(t("stg_order_orders"), t("dim_orders"), t("stg_bonus_events"), t("dim_products"))
+    assert _plan(sales).count("SortMergeJoin LeftOuter") == 3
