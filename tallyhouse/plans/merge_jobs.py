@@ -114,8 +114,8 @@ def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("restaurant_id").alias("__rid"), F.col("active_from").alias("__rfrom"), "restaurant_name"
     )
     closed = orders.select("order_key", "order_status", "ts", "restaurant_key", "restaurant_from")
-    j = sales.join(closed, (sales["order_key"] == closed["order_key"]) & (closed["order_status"] == F.lit("CLOSED")), "inner").drop(closed["order_key"])
-    j = j.join(times, j["ts"] == times["__ts"], "inner")
+    j = sales.join(table_sized(closed), (sales["order_key"] == closed["order_key"]) & (closed["order_status"] == F.lit("CLOSED")), "inner").drop(closed["order_key"])
+    j = j.join(table_sized(times), j["ts"] == times["__ts"], "inner")
     j = j.join(rests, (j["restaurant_key"] == rests["__rid"]) & (j["restaurant_from"] == rests["__rfrom"]), "left")
     return j.select(
         "order_key", "product_key", "count", "total_sum", "bonus_payment", "restaurant_key", "restaurant_from", "restaurant_name", "settlement_date"
