@@ -128,7 +128,7 @@ def orphan_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     p.build(["fact_product_sales"])
     sales = p.table("fact_product_sales").where(F.col("product_from").isNull())
     orders = p.table("dim_orders").select(F.col("order_key").alias("__ok"), "order_status", "restaurant_key")
-    j = sales.join(orders, sales["order_key"] == orders["__ok"], "left")
+    j = sales.join(table_sized(orders), sales["order_key"] == orders["__ok"], "left")
     reason = F.when(F.col("restaurant_key").isNull(), F.lit("no_restaurant_version")).otherwise(F.lit("no_product_version"))
     return j.select("order_key", "product_key", "order_status", reason.alias("reason"))
 
