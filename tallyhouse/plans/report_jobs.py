@@ -15,7 +15,7 @@ from tallyhouse.functions import casts as C
 from tallyhouse.functions import json as J
 from tallyhouse.functions.calendar import ts_lit
 from tallyhouse.functions.money import MONEY, dec, money
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, table_sized
 from tallyhouse.plans.delivery_jobs import good_deliveries
 from tallyhouse.plans.document_jobs import invalid_documents, latest_documents
 from tallyhouse.plans.jobs import new_pipeline
@@ -285,7 +285,7 @@ def settlement_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select("*", J.text(F.col("item"), "$.id").alias("item_id"), (price * quantity).cast(MONEY).alias("total"))
     bonus = bonus_lines(read_table(spark, source_dir, "bonus_outbox"), "event_ts")
     matches = (F.col("order_key") == F.col("order_id")) & (F.col("item_id") == F.col("product_id")) & (~F.col("settled") | (F.col("event_ts") < close))
-    sales = lines.drop("item").join(bonus, matches, "left")
+    sales = lines.drop("item").join(table_sized(bonus), matches, "left")
 
     def reward(side: Column) -> Column:
         total, paid = (F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).cast(WIDE) for c in ("total", "bonus_payment"))

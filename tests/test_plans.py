@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tallyhouse.operators.joins import point_in_time_join
-from tallyhouse.plans import document_jobs, marts, merge_jobs, model
+from tallyhouse.plans import document_jobs, marts, merge_jobs, model, report_jobs
 from tallyhouse.plans.refresh import WarehousePipeline
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.sources.tables import SourceTables
@@ -66,3 +66,7 @@ def test_sales_lines_meet_orders_bonuses_and_products_by_shuffle(pipeline):
     t = pipeline.table
     sales = model.build_product_sales(t("stg_order_orders"), t("dim_orders"), t("stg_bonus_events"), t("dim_products"))
     assert _plan(sales).count("SortMergeJoin LeftOuter") == 3
+
+
+def test_corrected_lines_meet_bonuses_by_shuffle(spark, sf001):
+    assert "SortMergeJoin LeftOuter" in _plan(report_jobs.settlement_corrections(spark, sf001))
