@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import lit_value
+from tallyhouse.operators.keys import number_rows
 
 
 def extract_by_id(df: DataFrame, cursor: int | None, cap: int | None, id_col: str = "id") -> DataFrame:
@@ -40,6 +41,18 @@ def batch_upper_bound(df: DataFrame, cursor: Any, cap: int | None, ts_col: str)
     return above.select(ts_col).orderBy(ts_col).limit(cap).agg(F.max(ts_col)).first()[0]
 
 
+def batch_ends(df: DataFrame, cursor: Any, cap: int, ts_col: str) -> list[Any]:
+    """The last cursor value of each batch of ``cap`` rows above the cursor, in order.
+
+    Rows tied with such a value all belong to its batch.  All batches are found
+    by one distributed sort of the cursor column; only their ends are collected.
+    """
+    above = df if cursor is None else df.where(F.col(ts_col) > lit_value(cursor))
+    numbered = number_rows(above.select(F.col(ts_col).alias("end")), ["end"], 0, "n")
+    ends = numbered.groupBy(F.ceil(F.col("n") / cap)).agg(F.max("end").alias("end"))
+    return sorted({r["end"] for r in ends.collect()})
+
+
 def window_rows(df: DataFrame, lo: Any, hi: Any, ts_col: str) -> DataFrame:
     """Rows with ``lo < ts <= hi``; ``lo=None`` means no lower bound."""
     rows = df.where(F.col(ts_col) <= lit_value(hi))

@@ -9,19 +9,25 @@
 * delivery-service listings are read page by page and replace their raw
   table in full, once all pages have been read and if any record changed.
 
-Each batch is written before its cursor is committed, so a stop anywhere
-replays at most one batch, and replaying changes nothing.
+A load that is still behind after a batch plans all further ones at once and
+writes two of them together, then four, then eight, so that the number of its
+writes hardly grows with the data.
+
+Rows are written before their cursor is committed, so a stop anywhere replays
+at most one write, and replaying changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest_per_key
-from tallyhouse.operators.incremental import batch_upper_bound, extract_by_id, window_rows
+from tallyhouse.operators.incremental import batch_ends, batch_upper_bound, extract_by_id, window_rows
 from tallyhouse.plans.document_rules import document_reason
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.sources.listing import Fetch, read_listing
@@ -51,6 +57,15 @@ LISTING_SOURCES = {
 }
 
 
+def further_writes(source: DataFrame, cursor: Any, cap: int | None, cursor_col: str) -> Iterator[Any]:
+    """The last cursor values of the writes that take all further batches: two, four, eight and so on."""
+    ends = [] if cap is None else batch_ends(source, cursor, cap, cursor_col)
+    last, batches = -1, 2
+    while last < len(ends) - 1:
+        last, batches = min(last + batches, len(ends) - 1), batches * 2
+        yield ends[last]
+
+
 def stage_by_id_once(wh: Warehouse, name: str, source: DataFrame, cap: int | None) -> bool:
     """One run: the next batch above the id cursor.  False when caught up."""
     cursor = wh.cursor_id(name, -1)
@@ -59,16 +74,20 @@ def stage_by_id_once(wh: Warehouse, name: str, source: DataFrame, cap: int | Non
     if hi is None:
         return False
     # A row that arrives meanwhile must not push the highest id out of the batch.
-    # Ids above the cursor aren't staged yet: only the batch is written.
-    batch = source.where((F.col("id") > cursor) & (F.col("id") <= hi))
-    wh.append(name, batch, last_id=int(hi))
+    stage_ids_up_to(wh, name, source, hi)
     return True
 
 
+def stage_ids_up_to(wh: Warehouse, name: str, source: DataFrame, hi: int) -> None:
+    """Add the rows above the id cursor up to ``hi``; they aren't staged yet, so that only they are written."""
+    wh.append(name, window_rows(source, wh.cursor_id(name, -1), hi, "id"), last_id=int(hi))
+
+
 def stage_by_id(wh: Warehouse, name: str, source: DataFrame, cap: int | None) -> DataFrame:
     """Repeat runs until nothing is left above the cursor."""
     while stage_by_id_once(wh, name, source, cap):
-        pass
+        for hi in further_writes(source, wh.cursor_id(name), cap, "id"):
+            stage_ids_up_to(wh, name, source, hi)
     if wh.table(name) is None:
         wh.write(name, source.limit(0))
     return wh.table(name)
@@ -80,10 +99,15 @@ def stage_documents_once(wh: Warehouse, name: str, docs: DataFrame, cap: int | N
     hi = batch_upper_bound(docs, cursor, cap, "update_ts")
     if hi is None:
         return False
-    batch = window_rows(docs, cursor, hi, "update_ts")
+    stage_documents_up_to(wh, name, docs, hi, start)
+    return True
+
+
+def stage_documents_up_to(wh: Warehouse, name: str, docs: DataFrame, hi: dt.datetime, start: dt.datetime = DOC_START) -> None:
+    """Merge the documents above the time cursor up to ``hi``."""
+    batch = window_rows(docs, wh.cursor_ts(name, start), hi, "update_ts")
     newest = latest_per_key(batch.select("object_id", "object_value", "update_ts"), ["object_id"], ["update_ts", "object_value"])
     wh.upsert(name, newest, ["object_id"], ["update_ts", "object_value"], last_ts=hi)
-    return True
 
 
 def quarantine_documents(wh: Warehouse, name: str, source: str, docs: DataFrame, start: dt.datetime = DOC_START) -> None:
@@ -107,7 +131,8 @@ def stage_documents(
     """Repeat document runs until caught up; the staged table keeps the newest
     version of each document (greatest ``update_ts``, then greatest text)."""
     while stage_documents_once(wh, name, docs, cap, start):
-        pass
+        for hi in further_writes(docs, wh.cursor_ts(name), cap, "update_ts"):
+            stage_documents_up_to(wh, name, docs, hi, start)
     if wh.table(name) is None:
         wh.write(name, docs.select("object_id", "object_value", "update_ts").limit(0))
     return wh.table(name)

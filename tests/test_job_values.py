@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.incremental import batch_ends
 from tallyhouse.plans import delivery_jobs, document_jobs, jobs
 from tallyhouse.plans.staging import quarantine_documents, stage_by_id, stage_by_id_once, stage_documents
 from tallyhouse.plans.store import Warehouse
@@ -102,6 +103,20 @@ def test_id_batches_write_only_their_own_rows(spark):
     assert wh.write("stg", source.limit(3)).count() == 3 == Warehouse(spark, root).table("stg").count()
 
 
+def test_a_load_far_behind_needs_few_writes(spark):
+    wh = Warehouse(spark, scratch_root(spark, "behind"))
+    rows = spark.range(100).selectExpr("'d' || id AS object_id", "'{}' AS object_value", "timestamp_ntz'2023-01-01' + make_interval(0, 0, 0, 0, id div 3) AS update_ts")
+    assert stage_by_id(wh, "ids", spark.range(100), 2).count() == 100
+    assert stage_documents(wh, "docs", rows, 2).count() == 100
+    assert wh.cursor_id("ids") == 99 and wh.cursor_ts("docs") == dt.datetime(2023, 1, 2, 9)
+    assert wh.commit("ids").version <= 6 and wh.commit("docs").version <= 6
+
+
+def test_batches_end_after_rows_tied_on_the_cursor(spark):
+    rows = spark.createDataFrame([(t,) for t in (0, 1, 1, 1, 2, 3, 3)], "t int")
+    assert batch_ends(rows, 0, 2, "t") == [1, 2, 3]
+
+
 def test_costs_of_exported_orders_keep_their_digits(spark, sf001):
     found = {(r.object_id, r.update_ts, r.cost) for r in document_jobs.json_path(spark, sf001).collect()}
     rows = pq.read_table(os.path.join(sf001, "order_docs.parquet")).to_pylist()
