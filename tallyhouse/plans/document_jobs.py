@@ -16,7 +16,7 @@ from tallyhouse.operators.dedup import distinct_values as distinct_rows
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators import incremental as inc
 from tallyhouse.operators.merge import changed_rows as subtract_rows
-from tallyhouse.plans.document_rules import document_reason
+from tallyhouse.plans.document_rules import bad_documents
 from tallyhouse.plans.model import SECONDS_TS, order_dates
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.session import read_table, scratch_root
@@ -232,9 +232,8 @@ def invalid_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Document rows that cannot be staged or typed, with the first reason, written to a table of their own."""
     out = None
     for source in INVALID_SOURCES:
-        docs = read_table(spark, source_dir, source)
-        rows = docs.select(F.lit(source).alias("source"), "object_id", "update_ts", document_reason(source).alias("reason"))
-        rows = rows.where(F.col("reason").isNotNull())
+        bad = bad_documents(read_table(spark, source_dir, source), source)
+        rows = bad.select(F.lit(source).alias("source"), "object_id", "update_ts", "reason")
         out = rows if out is None else out.unionByName(rows)
     return Warehouse(spark, scratch_root(spark, "invalid_documents")).write("document_quarantine", out)
 

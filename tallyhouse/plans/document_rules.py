@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import casts as C
@@ -28,12 +28,11 @@ def _bad_numbers(doc: Column, source: str) -> Column:
     return F.lit(False)
 
 
-def document_reason(source: str) -> Column:
-    """The first rule that a row of ``source`` breaks, or NULL; missing fields break none.
+def document_reason(source: str, doc: Column) -> Column:
+    """The first rule that a row of ``source`` with the parsed text ``doc`` breaks, or NULL; missing fields break none.
 
     Numbers are tested with the types that the loads give them.
     """
-    doc = J.parse(F.col("object_value"))
     doc_id = J.text(doc, "$._id")
 
     def bad_time(path: str) -> Column:
@@ -49,3 +48,14 @@ def document_reason(source: str) -> Column:
         .when(times, F.lit("bad_time"))
         .when(_bad_numbers(doc, source), F.lit("bad_number"))
     )
+
+
+def bad_documents(docs: DataFrame, source: str) -> DataFrame:
+    """The rows of ``source`` that break a rule, with the reason.
+
+    A filter would parse the text again for every field it tests.  Exploding an
+    array that holds the parsed document keeps it to once.
+    """
+    parsed = docs.select("object_id", "object_value", "update_ts", F.explode(F.array(J.parse("object_value"))).alias("doc"))
+    rows = parsed.select("object_id", "object_value", "update_ts", document_reason(source, F.col("doc")).alias("reason"))
+    return rows.where(F.col("reason").isNotNull())

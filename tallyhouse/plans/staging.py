@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.incremental import batch_ends, batch_upper_bound, extract_by_id, window_rows
-from tallyhouse.plans.document_rules import document_reason
+from tallyhouse.plans.document_rules import bad_documents
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.sources.listing import Fetch, read_listing
 
@@ -120,9 +120,7 @@ def quarantine_documents(wh: Warehouse, name: str, source: str, docs: DataFrame,
     lo, hi = wh.cursor_ts(table, start), wh.cursor_ts(name, start)
     if wh.has(table) and hi <= lo:
         return
-    rows = window_rows(docs, lo, hi, "update_ts")
-    bad = rows.select("object_id", "object_value", "update_ts", document_reason(source).alias("reason"))
-    wh.append(table, bad.where(F.col("reason").isNotNull()), last_ts=hi)
+    wh.append(table, bad_documents(window_rows(docs, lo, hi, "update_ts"), source), last_ts=hi)
 
 
 def stage_documents(

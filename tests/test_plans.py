@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.operators.joins import point_in_time_join
 from tallyhouse.plans import document_jobs, marts, merge_jobs, model, report_jobs
+from tallyhouse.plans.document_rules import bad_documents
 from tallyhouse.plans.refresh import WarehousePipeline
 from tallyhouse.plans.store import Warehouse
 from tallyhouse.sources.tables import SourceTables
@@ -70,3 +71,9 @@ def test_sales_lines_meet_orders_bonuses_and_products_by_shuffle(pipeline):
 
 def test_corrected_lines_meet_bonuses_by_shuffle(spark, sf001):
     assert "SortMergeJoin LeftOuter" in _plan(report_jobs.settlement_corrections(spark, sf001))
+
+
+def test_documents_are_parsed_once_to_find_bad_ones(spark, sf001):
+    documents = spark.read.parquet(os.path.join(sf001, "order_docs.parquet"))
+    steps = _plan(bad_documents(documents, "order_docs")).split("\n\n")
+    assert [s.split()[1] for s in steps if "parseJson" in s] == ["Generate"]
