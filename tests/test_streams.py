@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from tallyhouse.plans import jobs
 from tallyhouse.plans.store import Warehouse
-from tallyhouse.streaming.streams import merge_documents, merge_events, run_stream, stream_table
+from tallyhouse.streaming.streams import merge_documents, merge_events, run_stream, stream_restaurant_history, stream_table
 
 
 def _split(folder, name, parts, seed):
@@ -70,3 +70,18 @@ def test_a_table_can_be_a_file_or_a_folder(spark):
         root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"{os.path.basename(source)}-{name}")
         rows = run_stream(spark, stream_table(spark, source, name), Warehouse(spark, root), name, lambda wh, n, batch: wh.append(n, batch))
         assert sorted(r["id"] for r in rows.collect()) == [1, 2, 3]
+
+
+def _as_folder(folder, name):
+    """A copy of a table that is a folder of three files."""
+    out, table, chunks = _split(folder, name, 3, 5)
+    os.mkdir(os.path.join(out, f"{name}.parquet"))
+    _write(os.path.join(out, f"{name}.parquet"), name, table, chunks, range(3))
+    return out
+
+
+def test_restaurant_history_of_a_folder_of_files(spark, sf001):
+    cols = ["restaurant_id", "restaurant_name", "active_from", "active_to"]
+    got = stream_restaurant_history(spark, _as_folder(sf001, "restaurant_docs")).select(*cols)
+    want = jobs.dim_restaurants(spark, sf001).select(*cols)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
