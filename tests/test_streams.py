@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from tallyhouse.plans import jobs
 from tallyhouse.plans.store import Warehouse
-from tallyhouse.streaming.streams import merge_documents, merge_events, run_stream, stream_restaurant_history, stream_table
+from tallyhouse.streaming.streams import merge_documents, merge_events, run_stream, stream_order_documents, stream_restaurant_history, stream_table
 
 
 def _split(folder, name, parts, seed):
@@ -85,3 +85,9 @@ def test_restaurant_history_of_a_folder_of_files(spark, sf001):
     got = stream_restaurant_history(spark, _as_folder(sf001, "restaurant_docs")).select(*cols)
     want = jobs.dim_restaurants(spark, sf001).select(*cols)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_order_documents_of_a_folder_of_files(spark, sf001):
+    got = stream_order_documents(spark, _as_folder(sf001, "order_docs")).where("update_ts > timestamp_ntz'2022-01-01 00:00:00'")
+    want = jobs.stg_order_orders(spark, sf001)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
