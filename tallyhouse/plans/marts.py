@@ -83,7 +83,7 @@ def ledger_input(fact_delivery: DataFrame, dim_couriers: DataFrame, dim_orders:
     couriers = dim_couriers.select(F.col("courier_key").alias("__ck"), F.col("name").alias("courier_name"))
     orders = dim_orders.select(F.col("order_key").alias("__ok"), F.col("ts").alias("__ots"))
     d = fact_delivery.join(couriers, fact_delivery["courier_key"] == couriers["__ck"], "left").drop("__ck")
-    d = d.join(orders, d["order_key"] == orders["__ok"], "left").drop("__ok")
+    d = d.join(table_sized(orders), d["order_key"] == orders["__ok"], "left").drop("__ok")
     return d.withColumn("settlement_year", F.year("__ots")).withColumn("settlement_month", F.month("__ots")).drop("__ots")
 
 
