@@ -4,8 +4,8 @@ None of them forces a broadcast: dimension and fact sizes both grow with the
 data, so the physical strategy is left to adaptive execution, which switches to
 a broadcast only when the measured side is under the broadcast threshold and
 splits skewed partitions of a sort-merge join (one courier or restaurant can
-own a large share of the rows).  Rows parsed from JSON are the exception: see
-``table_sized``.
+own a large share of the rows).  Rows parsed from JSON and the keys of large
+tables are the exception: see ``table_sized``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ def table_sized(df: DataFrame) -> DataFrame:
 
     Spark takes a parsed JSON value for 2 kB.  It expects the rows made from its
     fields to be a small part of that, and would collect millions of them on the
-    driver to broadcast them.
+    driver to broadcast them.  A stored table is judged by its compressed files,
+    whose keys can take over ten times as much memory.
     """
     return df.hint("merge")
 

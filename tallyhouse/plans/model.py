@@ -190,7 +190,7 @@ def orders_to_resolve(wh: Warehouse, refs: DataFrame, rows: DataFrame, dim_users
     users, restaurants = wh.table_as_read_by("dim_orders", "dim_users"), wh.table_as_read_by("dim_orders", "dim_restaurants")
     if users is None or restaurants is None:
         return refs
-    new_users = dim_users.select("user_id").subtract(users.select("user_id"))
+    new_users = table_sized(dim_users.select("user_id").join(table_sized(users.select("user_id")), "user_id", "left_anti"))
     versions = [d.select("restaurant_id", "active_from", "active_to") for d in (dim_restaurants, restaurants)]
     moved = versions[0].subtract(versions[1]).unionByName(versions[1].subtract(versions[0])).select("restaurant_id")
     keys = rows.select(F.col("object_id").alias("order_key"))
@@ -199,6 +199,19 @@ def orders_to_resolve(wh: Warehouse, refs: DataFrame, rows: DataFrame, dim_users
     return refs.join(keys, "order_key", "left_semi")
 
 
+def resolve_orders(refs: DataFrame, dim_users: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
+    """Resolve the user and the restaurant version that orders name; unknown ones give NULL."""
+    with_user = lookup(refs, table_sized(dim_users), [("user_ref", "user_id")], {"user_key": "user_id"})
+    with_rest = point_in_time_join(
+        with_user,
+        dim_restaurants,
+        ("restaurant_ref", "restaurant_id"),
+        "update_ts",
+        {"restaurant_key": "restaurant_id", "restaurant_from": "active_from"},
+    )
+    return with_rest.select("order_key", "order_status", "user_key", "ts", "restaurant_key", "restaurant_from")
+
+
 def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame, dim_restaurants: DataFrame) -> DataFrame:
     """Merge new document versions, each with its user and restaurant version.
 
@@ -214,15 +227,7 @@ def load_dim_orders(wh: Warehouse, order_docs: DataFrame, dim_users: DataFrame,
         latest = latest_per_key(order_rows(rows), ["order_key"], ["update_ts", "object_value"])
         refs = wh.upsert("dim_orders_refs", latest, ["order_key"], ["update_ts", "object_value"])
     todo = orders_to_resolve(wh, refs, rows, dim_users, dim_restaurants)
-    with_user = lookup(todo, dim_users, [("user_ref", "user_id")], {"user_key": "user_id"})
-    with_rest = point_in_time_join(
-        with_user,
-        dim_restaurants,
-        ("restaurant_ref", "restaurant_id"),
-        "update_ts",
-        {"restaurant_key": "restaurant_id", "restaurant_from": "active_from"},
-    )
-    batch = with_rest.select("order_key", "order_status", "user_key", "ts", "restaurant_key", "restaurant_from")
+    batch = resolve_orders(todo, dim_users, dim_restaurants)
     return wh.upsert("dim_orders", scd1_changes(wh.table("dim_orders"), batch, ["order_key"]), ["order_key"], [], last_ts=hi)
 
 
@@ -309,7 +314,7 @@ def load_fact_product_sales(
 def resolve_deliveries(deliveries: DataFrame, dim_couriers: DataFrame, dim_orders: DataFrame) -> DataFrame:
     """Resolve courier and order keys; a key unknown to its dimension gives NULL."""
     d = lookup(deliveries, dim_couriers, [("courier_id", "courier_key")], {"courier_key": "courier_key"})
-    d = lookup(d, dim_orders, [("order_id", "order_key")], {"order_key": "order_key"})
+    d = lookup(d, table_sized(dim_orders), [("order_id", "order_key")], {"order_key": "order_key"})
     return d.select(
         F.col("delivery_id").alias("delivery_key"), "courier_key", "order_key", "rate", "sum", "tip_sum"
     )

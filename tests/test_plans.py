@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from tallyhouse.operators.joins import point_in_time_join
+from tallyhouse.operators.merge import scd1_changes
 from tallyhouse.plans import document_jobs, marts, merge_jobs, model, report_jobs
 from tallyhouse.plans.document_rules import bad_documents
 from tallyhouse.plans.refresh import WarehousePipeline
@@ -69,6 +70,25 @@ def test_sales_lines_meet_orders_bonuses_and_products_by_shuffle(pipeline):
     assert _plan(sales).count("SortMergeJoin LeftOuter") == 3
 
 
+def test_orders_meet_users_by_shuffle(pipeline):
+    t = pipeline.table
+    assert _plan(model.resolve_orders(t("dim_orders_refs"), t("dim_users"), t("dim_restaurants"))).count("SortMergeJoin LeftOuter") == 2
+
+
+def test_deliveries_meet_orders_by_shuffle(pipeline):
+    t = pipeline.table
+    assert _plan(model.resolve_deliveries(t("ods_deliveries"), t("dim_couriers"), t("dim_orders"))).count("SortMergeJoin LeftOuter") == 1
+    assert _plan(marts.ledger_input(t("fact_delivery"), t("dim_couriers"), t("dim_orders"))).count("SortMergeJoin LeftOuter") == 1
+
+
+def test_users_are_not_broadcast(pipeline):
+    users = pipeline.table("dim_users")
+    assert "Broadcast" not in _plan(scd1_changes(users, users.drop("id"), ["user_id"]))
+    refs, restaurants = pipeline.table("dim_orders_refs"), pipeline.table("dim_restaurants")
+    todo = model.orders_to_resolve(pipeline.wh, refs, pipeline.src["order_docs"].limit(0), users, restaurants)
+    assert "SortMergeJoin LeftAnti" in _plan(todo)
+
+
 def test_corrected_lines_meet_bonuses_by_shuffle(spark, sf001):
     assert "SortMergeJoin LeftOuter" in _plan(report_jobs.settlement_corrections(spark, sf001))
 
