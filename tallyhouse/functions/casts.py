@@ -20,13 +20,19 @@ from tallyhouse.functions import json as J
 
 INT_TEXT = r"^-?[0-9]+$"
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+NUMBER_TYPES = rf"^(DECIMAL.*|DOUBLE|FLOAT|{'|'.join(J.INTEGRAL_VARIANT_TYPES)})$"
 TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 TS_SECONDS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _is_number(doc: Column, path: str) -> Column:
-    kind = J.variant_type(doc, path)
-    return kind.startswith("DECIMAL") | kind.isin(*J.INTEGRAL_VARIANT_TYPES) | kind.isin("DOUBLE", "FLOAT")
+    """One test of the type, as Spark reads the field again for each mention of it."""
+    return J.variant_type(doc, path).rlike(NUMBER_TYPES)
+
+
+def _accepted(raw: Column, value: Column) -> Column:
+    """Whether a present field gave a value; NULL when the field is absent."""
+    return F.when(raw.isNotNull(), value.isNotNull())
 
 
 def int_value(doc: Column, path: str, sql_type: str = "int") -> tuple[Column, Column]:
@@ -35,8 +41,7 @@ def int_value(doc: Column, path: str, sql_type: str = "int") -> tuple[Column, Co
     kind = J.variant_type(doc, path)
     shaped = kind.isin(*J.INTEGRAL_VARIANT_TYPES) | ((kind == "STRING") & raw.rlike(INT_TEXT))
     value = F.when(shaped, raw.try_cast(sql_type))
-    ok = F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(shaped & value.isNotNull(), F.lit(False)))
-    return value, ok
+    return value, _accepted(raw, value)
 
 
 def decimal_value(doc: Column, path: str, precision: int, scale: int) -> tuple[Column, Column]:
@@ -45,8 +50,7 @@ def decimal_value(doc: Column, path: str, precision: int, scale: int) -> tuple[C
     kind = J.variant_type(doc, path)
     shaped = _is_number(doc, path) | ((kind == "STRING") & F.trim(raw).rlike(NUMBER_TEXT) & (F.trim(raw) == raw))
     value = F.when(shaped, raw.try_cast(f"decimal({precision},{scale})"))
-    ok = F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(shaped & value.isNotNull(), F.lit(False)))
-    return value, ok
+    return value, _accepted(raw, value)
 
 
 def timestamp_value(doc: Column, path: str, pattern: str = TS_TEXT) -> tuple[Column, Column]:
@@ -55,8 +59,7 @@ def timestamp_value(doc: Column, path: str, pattern: str = TS_TEXT) -> tuple[Col
     kind = J.variant_type(doc, path)
     shaped = (kind == "STRING") & raw.rlike(pattern)
     value = F.when(shaped, raw.try_cast("timestamp_ntz"))
-    ok = F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(value.isNotNull(), F.lit(False)))
-    return value, ok
+    return value, _accepted(raw, value)
 
 
 def text_timestamp(col: Column, pattern: str = TS_TEXT) -> Column:

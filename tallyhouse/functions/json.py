@@ -40,8 +40,12 @@ def variant_type(doc: Column, path: str) -> Column:
 
 
 def is_object(doc: Column) -> Column:
-    """True when the parsed document is a JSON object."""
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    """True when the parsed document is a JSON object, with or without an ``_id``.
+
+    Only objects can be read as a struct.  The type of a whole document would
+    take a walk through all its fields.
+    """
+    return F.try_variant_get(doc, "$", "struct<_id: variant>").isNotNull()
 
 
 def array(doc: Column, path: str) -> Column:

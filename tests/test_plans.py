@@ -6,7 +6,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.functions import casts, json
 from tallyhouse.operators.joins import point_in_time_join
 from tallyhouse.operators.merge import scd1_changes
 from tallyhouse.plans import document_jobs, marts, merge_jobs, model, report_jobs
@@ -97,3 +99,9 @@ def test_documents_are_parsed_once_to_find_bad_ones(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "order_docs.parquet"))
     steps = _plan(bad_documents(documents, "order_docs")).split("\n\n")
     assert [s.split()[1] for s in steps if "parseJson" in s] == ["Generate"]
+
+
+def test_types_of_fields_are_looked_up_few_times(spark, sf001):
+    documents = spark.read.parquet(os.path.join(sf001, "order_docs.parquet")).select(F.explode(F.array(json.parse("object_value"))).alias("doc"))
+    for good, lookups in ((json.is_object(F.col("doc")), 0), (casts.decimal_value(F.col("doc"), "$.cost", 14, 2)[1], 2), (casts.int_value(F.col("doc"), "$.cost")[1], 2)):
+        assert _plan(documents.where(~good)).count("SchemaOfVariant.schemaOfVariant(") == lookups
